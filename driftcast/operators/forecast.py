@@ -118,16 +118,17 @@ def crossing_step(last_value: Column, rate: Column, target: Column, days: int =
 
 def predict_target_time(inputs: DataFrame, targets: DataFrame, keys: Keys = ("series_id",),
                         target: str = "target", days: int = DEFAULT_DAYS,
-                        tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+                        tolerance: float = DEFAULT_TOLERANCE, carry: Sequence[str] = ()) -> DataFrame:
     """When each series reaches its target, with the inputs of the prediction and a status.
 
     ``targets`` has one row per series (keys and target); ``inputs`` comes from
-    ``forecast_inputs``. Status, tested in order: ``already_reached`` (anchor value at or above
+    ``forecast_inputs``; ``targets`` may hold several targets per series, told apart by the
+    ``carry`` columns, which are passed through. Status, tested in order: ``already_reached`` (anchor value at or above
     the target; predicted time is the anchor), ``insufficient_history`` (no anchor value or no
     rate), ``predicted`` (first hour reaching the target within the horizon) and
     ``beyond_horizon``. One series never affects another.
     """
-    joined = targets.select(*keys, F.col(target).alias("target")).join(inputs, list(keys), "left")
+    joined = targets.select(*keys, *carry, F.col(target).alias("target")).join(inputs, list(keys), "left")
     lv, rate, tgt = F.col("last_value"), F.col("rate"), F.col("target")
     step = crossing_step(lv, rate, tgt, days, tolerance)
     reached = lv >= tgt
@@ -138,7 +139,7 @@ def predict_target_time(inputs: DataFrame, targets: DataFrame, keys: Keys = ("se
     predicted = (F.when(reached, F.col("last_ts"))
                  .when(lv.isNotNull() & rate.isNotNull() & step.isNotNull(),
                        F.col("last_ts") + F.make_dt_interval(F.lit(0), step.cast("int"))))
-    return joined.select(*keys, "last_ts", "last_value", F.col("target").cast("bigint").alias("target"),
+    return joined.select(*keys, *carry, "last_ts", "last_value", F.col("target").cast("bigint").alias("target"),
                          "rate", predicted.alias("predicted_ts"), status.alias("status"))
 
 

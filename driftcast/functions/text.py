@@ -34,10 +34,10 @@ def html_count(html: Column, p_tag: str = _FIRST_P, count_tag: str = _STRONG_TEX
     at = F.regexp_instr(visible, F.lit(p_tag))
     tail = F.when(at > 0, F.substring(visible, at, 1 << 30))
     text = F.regexp_replace(F.regexp_extract(tail, count_tag, 1), r"^\s+|\s+$", "")
-    return F.when(text.rlike(r"^[0-9]+$"), _try_bigint(text))
+    return F.when(text.rlike(r"^[0-9]+$"), digits_to_bigint(text))
 
 
-def _try_bigint(text: Column) -> Column:
+def digits_to_bigint(text: Column) -> Column:
     """Digits to BIGINT, NULL when they overflow 64 bits."""
     trimmed = F.regexp_replace(text, r"^0+(?=[0-9])", "")
     fits = (F.length(trimmed) < 19) | (

@@ -82,7 +82,8 @@ def bulk_export(spark: SparkSession, base: str) -> DataFrame:
     write_tsv_export(polls(spark, base), EXPORT_COLUMNS, path)
     header = "\t".join(EXPORT_COLUMNS)
     back = spark.read.option("lineSep", "\n").text(path).where(F.col("value") != header)
-    return back.select(F.split("value", "\t")[0].cast("bigint").alias("poll_id"), F.col("value").alias("line"))
+    return back.select(F.split_part("value", F.lit("\t"), F.lit(1)).cast("bigint").alias("poll_id"),
+                       F.col("value").alias("line"))
 
 
 def dedup_polls(spark: SparkSession, base: str) -> DataFrame:

@@ -128,9 +128,24 @@ def check_unique(spark: SparkSession, base: str) -> DataFrame:
     return rel.check_unique(registry(spark, base), KEYS, "name", "entry_id")
 
 
+def first_sightings(feed_df: DataFrame) -> DataFrame:
+    """Per series and name in the feeds: the earliest sighting's ``published``
+    (``fetched_at``, then ``feed_id``, then ``position``)."""
+    first = F.min(F.struct("fetched_at", "feed_id", "position", "published"))
+    return (feed_entries(feed_df).groupBy("series_id", "name").agg(first.alias("_f"))
+            .select("series_id", "name", F.col("_f.published").alias("published")))
+
+
 def new_registry_rows(stored: DataFrame, feed_df: DataFrame) -> DataFrame:
-    """Merged rows whose name the stored registry does not have yet."""
-    return merged_registry(stored, feed_df).where(F.col("source") == "feed")
+    """Feed entries whose name the stored registry does not have yet, one per series and name.
+
+    An anti-join on ``(series_id, name)`` (NULL names equal) against the stored names: the same
+    rows the merge marks as ``feed``, without re-aggregating the stored registry.
+    """
+    known = stored.select(F.col("series_id").alias("_s"), F.col("name").alias("_n"))
+    fresh = first_sightings(feed_df)
+    cond = (fresh["series_id"] == known["_s"]) & fresh["name"].eqNullSafe(known["_n"])
+    return fresh.join(known, cond, "left_anti").withColumn("source", F.lit("feed"))
 
 
 def stamp_new_rows(stored: DataFrame, fresh: DataFrame, last_id: int, run_time: dt.datetime,

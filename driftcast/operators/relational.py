@@ -29,13 +29,18 @@ def global_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal"
     """Number all rows ``0 .. n - 1`` in ``order`` (which must be total) across the cluster.
 
     A plain ``row_number()`` over an unpartitioned window moves every row into one task. Here the
-    rows are range-partitioned on the order (balanced by sampling), numbered inside each range,
-    and shifted by the row counts of the ranges before it. The offsets table has one row per
-    range partition, a size fixed by ``partitions``, so broadcasting it is safe.
+    rows are range-partitioned on the order (balanced by sampling) and sorted inside each range,
+    then checkpointed: range bounds come from a sample and could differ if the plan were
+    evaluated twice, so the partitioning is fixed once. Each row's position inside its range is
+    then ``monotonically_increasing_id`` minus the range's base, and ranges are shifted by the
+    row counts of the ranges before them. The offsets table has one row per range partition, a
+    size fixed by ``partitions``, so broadcasting it is safe.
     """
+    from driftcast.session import reliable_checkpoint
     n = partitions or _shuffle_partitions(df)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
+    fixed = reliable_checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    local = (fixed.withColumn("_pid", F.spark_partition_id())
+             .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -121,3 +121,14 @@ def approx_change_quantiles(spark: SparkSession, base: str, accuracy: int = 10_0
     q = F.percentile_approx("change", [0.5, 0.9], accuracy)
     return dc.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         *KEYS, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+BACKTEST_FIRST = "2017-04-01"
+BACKTEST_LAST = "2017-06-30"
+
+
+def backtest_forecast(spark: SparkSession, base: str, first_cutoff: str = BACKTEST_FIRST,
+                      last_cutoff: str = BACKTEST_LAST) -> DataFrame:
+    """The flagship forecast replayed at every midnight cutoff, against when the target was reached."""
+    from driftcast.operators.backtest import backtest
+    return backtest(polls(spark, base), tracked(spark, base), first_cutoff, last_cutoff)

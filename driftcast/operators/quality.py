@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftcast.operators import series as sr
@@ -25,12 +25,15 @@ REPEAT = "repeat"
 def poll_reasons(polls: DataFrame, known: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
     """Each row's quality verdict, the first that applies: ``null_ts``, ``null_value``,
     ``unknown_series``, ``repeat`` (an earlier ``poll_id`` has the same series, time, value and
-    origin) or ``ok``."""
+    origin) or ``ok``.
+
+    Repeats are found with a window over the full content key (groups of copies are tiny, and
+    the key includes the time, so a hot series is spread); the series check is a join with the
+    distinct known series, which adaptive execution broadcasts when it is small.
+    """
     content = [*keys, "ts", "value", "origin"]
-    firsts = polls.groupBy(*content).agg(F.min("poll_id").alias("_first")).select(
-        *[F.col(c).alias(f"_c{i}") for i, c in enumerate(content)], "_first")
-    cond = [F.col(c).eqNullSafe(F.col(f"_c{i}")) for i, c in enumerate(content)]
-    tagged = polls.join(firsts, cond, "left").select(*polls.columns, "_first")
+    first = F.min("poll_id").over(Window.partitionBy(*content))
+    tagged = polls.withColumn("_first", first)
     marked = tagged.join(known.select(*keys).distinct().withColumn("_known", F.lit(True)), list(keys), "left")
     reason = (F.when(F.col("ts").isNull(), F.lit(NULL_TS))
               .when(F.col("value").isNull(), F.lit(NULL_VALUE))

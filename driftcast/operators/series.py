@@ -91,10 +91,12 @@ def lag_difference(df: DataFrame, keys: Keys = ("series_id",), ts: str = "ts", v
     """Each row's value minus the previous row's value in series order.
 
     NULL for a series' first row and whenever either value is NULL; the previous row is the
-    adjacent one even if its value is NULL. Repeats are separate rows and give 0.
+    adjacent one even if its value is NULL. Repeats are separate rows and give 0. Evaluated as a
+    lookback window over range partitions, so a hot series is spread over many tasks.
     """
-    w = series_window(keys, ts, value, tiebreak)
-    return with_time(df, ts).withColumn(name, F.col(value) - F.lag(value).over(w))
+    from driftcast.operators.sequential import lookback_window
+    return lookback_window(with_time(df, ts), keys, series_order(ts, value, tiebreak), 1,
+                           lambda w: {name: F.col(value) - F.lag(value).over(w)})
 
 
 def filter_non_decreasing(df: DataFrame, change: str = "change") -> DataFrame:
@@ -107,12 +109,17 @@ def rolling_mean(df: DataFrame, n: int = 7, keys: Keys = ("series_id",), ts: str
     """Mean of ``value`` over each row and the ``n - 1`` rows before it in series order.
 
     NULL until ``n`` rows exist, and when any of the ``n`` values is NULL. The frame counts
-    rows, not time.
+    rows, not time. Evaluated as a lookback window over range partitions (see ``sequential``).
     """
-    frame = series_window(keys, ts, value, tiebreak).rowsBetween(1 - n, 0)
-    full = F.count(F.lit(1)).over(frame) == n
-    no_nulls = F.count(value).over(frame) == n
-    return with_time(df, ts).withColumn(name, F.when(full & no_nulls, F.avg(value).over(frame)))
+    from driftcast.operators.sequential import lookback_window
+
+    def mean_of_last(w):
+        frame = w.rowsBetween(1 - n, 0)
+        full = F.count(F.lit(1)).over(frame) == n
+        no_nulls = F.count(value).over(frame) == n
+        return {name: F.when(full & no_nulls, F.avg(value).over(frame))}
+
+    return lookback_window(with_time(df, ts), keys, series_order(ts, value, tiebreak), n - 1, mean_of_last)
 
 
 def rolling_mean_of(col: str, n: int, window) -> Column:

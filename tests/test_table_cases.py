@@ -87,3 +87,20 @@ def test_cast_by_type_map_last_mention_wins(spark):
                                     ("blob", ["e"])])
     assert dict(out.dtypes) == {"series_id": "string", "n": "double", "d": "date", "e": "string"}
     assert out.first().d == dt.date(2015, 1, 31)
+
+
+def test_lookback_window_matches_per_key_window(spark):
+    from pyspark.sql import Window
+    from driftcast.operators.sequential import lookback_window
+    rows = [(0 if k % 3 else 1 + k % 4, k, float((k * 37) % 11) if k % 13 else None) for k in range(400)]
+    df = spark.createDataFrame(rows, "g int, id int, v double")
+
+    def cols(w):
+        return {"prev": F.lag("v").over(w), "prev3": F.lag("v", 3).over(w),
+                "s": F.sum("v").over(w.rowsBetween(-4, 0)), "c": F.count(F.lit(1)).over(w.rowsBetween(-4, 0))}
+
+    w = Window.partitionBy("g").orderBy("id")
+    expected = sorted(map(tuple, df.select("*", *[e.alias(k) for k, e in cols(w).items()]).collect()))
+    for parts in (1, 3, 16, 64):
+        got = sorted(map(tuple, lookback_window(df, ["g"], [F.col("id").asc()], 4, cols, parts).collect()))
+        assert got == expected, parts

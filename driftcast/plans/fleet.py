@@ -132,3 +132,42 @@ def backtest_forecast(spark: SparkSession, base: str, first_cutoff: str = BACKTE
     """The flagship forecast replayed at every midnight cutoff, against when the target was reached."""
     from driftcast.operators.backtest import backtest
     return backtest(polls(spark, base), tracked(spark, base), first_cutoff, last_cutoff)
+
+
+def poll_gap_report(spark: SparkSession, base: str, min_gap_hours: float = 24.0) -> DataFrame:
+    """Per series, every gap between consecutive observations longer than ``min_gap_hours``.
+
+    Consecutive means adjacent in series order (time, then value, then poll id) over rows with a
+    time; repeated observations are zero-length gaps. Rows: ``series_id, gap_start`` (time of the
+    earlier observation), ``gap_end`` and ``gap_hours``. Gaps decide where interpolation fills in
+    and how much the daily change can be trusted. The previous row comes from a skew-safe
+    lookback window, so a series holding most of the rows does not land in one task.
+    """
+    from driftcast.operators.sequential import lookback_window
+    rows = sr.with_time(polls(spark, base)).select("poll_id", "series_id", "ts", "value")
+    prev = lookback_window(rows, KEYS, sr.series_order(), 1, lambda w: {"gap_start": F.lag("ts").over(w)})
+    hours = (F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("gap_start").cast("timestamp"))) \
+        / F.lit(3_600_000_000.0)
+    return (prev.where(F.col("gap_start").isNotNull())
+            .select("series_id", "gap_start", F.col("ts").alias("gap_end"), hours.alias("gap_hours"))
+            .where(F.col("gap_hours") > min_gap_hours))
+
+
+def forecast_stability(spark: SparkSession, base: str, first_cutoff: str = BACKTEST_FIRST,
+                       last_cutoff: str = BACKTEST_LAST) -> DataFrame:
+    """Per series, how steady and how accurate its forecast was over the backtest cutoffs.
+
+    ``predicted_cutoffs``: cutoffs with a predicted time; ``mean_shift_hours`` and
+    ``max_shift_hours``: absolute move of the predicted time between consecutive such cutoffs;
+    ``mean_abs_error_hours``: mean absolute error where the target was reached later. A forecast
+    that jumps by days from one day to the next is not worth publishing even when it is right
+    on average. The per-series window runs over at most one row per cutoff.
+    """
+    from pyspark.sql import Window
+    bt = backtest_forecast(spark, base, first_cutoff, last_cutoff).where(F.col("predicted_ts").isNotNull())
+    w = Window.partitionBy("series_id").orderBy("cutoff")
+    shift = F.abs(F.unix_micros(F.col("predicted_ts").cast("timestamp")) -
+                  F.unix_micros(F.lag("predicted_ts").over(w).cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return (bt.withColumn("_shift", shift).groupBy("series_id")
+            .agg(F.count(F.lit(1)).alias("predicted_cutoffs"), F.avg("_shift").alias("mean_shift_hours"),
+                 F.max("_shift").alias("max_shift_hours"), F.avg(F.abs("error_hours")).alias("mean_abs_error_hours")))

@@ -162,3 +162,32 @@ def test_approx_quantiles_within_bounds(spark, medium):
             below = sum(x < v for x in vals)
             assert q * n - 0.01 * n - 1 <= r and below <= q * n + 0.01 * n + 1e-9, (s, q)
     assert not math.isnan(sum(g.p50 for g in got.values()))
+
+
+def test_page_extraction_health(spark, medium):
+    from driftcast.plans import ingest
+    counts = ingest.extract_html_count(spark, medium).toPandas()
+    counts["day"] = counts.fetched_at.dt.date
+    expected = counts.groupby(["series_id", "day"]).agg(pages=("page_id", "size"), readable=("value", "count"))
+    got = {(r.series_id, r.day): (r.pages, r.readable, r.unreadable_share)
+           for r in ingest.page_extraction_health(spark, medium).collect()}
+    assert len(got) == len(expected)
+    for (s, d), row in expected.iterrows():
+        pages, readable, share = got[(s, d)]
+        assert (pages, readable) == (row.pages, row.readable)
+        assert share == pytest.approx((row.pages - row.readable) / row.pages)
+
+
+def test_registry_vs_count(spark, medium, merged):
+    polls = pd.read_parquet(os.path.join(medium, "count_polls.parquet"))
+    polls = polls[polls.ts.notna()].sort_values(["series_id", "ts", "value", "poll_id"], na_position="first")
+    last = polls.groupby("series_id").tail(1).set_index("series_id").value
+    sizes = {}
+    for (s, _) in merged:
+        sizes[s] = sizes.get(s, 0) + 1
+    for r in registry.registry_vs_count(spark, medium).collect():
+        lv = last.get(r.series_id)
+        lv = None if lv is None or pd.isna(lv) else int(lv)
+        assert r.last_value == lv
+        assert r.registry_size == sizes.get(r.series_id, 0)
+        assert r.gap == (None if lv is None else lv - sizes.get(r.series_id, 0))

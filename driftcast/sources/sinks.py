@@ -63,3 +63,28 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
         p.getFileSystem(conf).delete(p, True)
     except Exception:
         pass
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 10_000,
+               column_types: str | None = None, properties: dict[str, str] | None = None) -> None:
+    """Write rows to a database table over JDBC, in batches, from every partition in parallel."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size)
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.mode(mode).save()
+
+
+def reset_tables(spark: SparkSession, folder: str, schemas: dict[str, str] | None = None) -> list[str]:
+    """Replace the stored tables under ``folder`` with empty ones of their declared schemas.
+
+    Returns the table paths. Used to set up a fresh store; existing contents are overwritten.
+    """
+    from driftcast.sources.tables import STORED_TABLES, table_path
+    paths = []
+    for name, schema in (schemas or STORED_TABLES).items():
+        path = table_path(folder, name)
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        paths.append(path)
+    return paths

@@ -14,7 +14,7 @@ from driftcast.functions import dates as fd
 from driftcast.operators import forecast as fc
 from driftcast.operators import generators as gen
 from driftcast.operators import series as sr
-from driftcast.plans.forecast import KEYS, period_mean, polls, time_to_target, tracked
+from driftcast.plans.forecast import KEYS, polls, time_to_target
 
 REPORT_START = "2016-01-01 00:00:00"
 TRAILING_DAYS = 60
@@ -97,10 +97,9 @@ def report_tables(spark: SparkSession, base: str, window: int = fc.DEFAULT_WINDO
                                   F.struct(F.lit("change_avg").alias("metric"), F.col("change_avg").alias("value")),
                               )).alias("_m")).select(*KEYS, "panel", F.col("_m.metric").alias("metric"), "ts",
                                                      F.col("_m.value").alias("value"))
-    last_day = daily.groupBy(*KEYS).agg(F.max("day").alias("day"))
-    pm = period_mean(spark, base, REPORT_START, window).join(last_day, KEYS).select(
+    pm = daily.groupBy(*KEYS).agg(F.max("day").alias("day"), F.avg("change_avg").alias("value")).select(
         *KEYS, F.lit("daily").alias("panel"), F.lit("period_mean").alias("metric"),
-        F.col("day").cast("timestamp_ntz").alias("ts"), F.col("period_mean").alias("value"))
+        F.col("day").cast("timestamp_ntz").alias("ts"), "value")
     ov = forecast_overlay(spark, base)
     ov_long = ov.select(*KEYS, F.lit("forecast").alias("panel"), "ts", F.explode(F.array(
         F.struct(F.lit("actual").alias("metric"), F.col("actual").alias("value")),

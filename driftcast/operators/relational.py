@@ -32,21 +32,23 @@ def global_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal"
     rows are range-partitioned on the order (balanced by sampling) and sorted inside each range,
     then checkpointed: range bounds come from a sample and could differ if the plan were
     evaluated twice, so the partitioning is fixed once. Each row's position inside its range is
-    then ``monotonically_increasing_id`` minus the range's base, and ranges are shifted by the
-    row counts of the ranges before them. The offsets table has one row per range partition, a
-    size fixed by ``partitions``, so broadcasting it is safe.
+    ``monotonically_increasing_id`` minus the range's base, and each range is shifted by the row
+    counts of the ranges before it. Those counts are one number per range partition (a size
+    fixed by ``partitions``), so they are gathered once and applied as a literal array.
     """
     from driftcast.session import reliable_checkpoint
     n = partitions or _shuffle_partitions(df)
     fixed = reliable_checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     local = (fixed.withColumn("_pid", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop("_pid", "_local", "_off"))
+    sizes = {r["_pid"]: r["count"] for r in local.groupBy("_pid").count().collect()}
+    offsets, total = [], 0
+    for p in range((max(sizes) + 1) if sizes else 1):
+        offsets.append(total)
+        total += sizes.get(p, 0)
+    offset_of = F.array(*[F.lit(o).cast("bigint") for o in offsets])
+    return (local.withColumn(name, (F.element_at(offset_of, F.col("_pid") + 1) + F.col("_local")).cast("bigint"))
+            .drop("_pid", "_local"))
 
 
 def ordinal_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "ordinal",

@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftcast.operators.series import daily_levels, filter_since, last_observation, rolling_mean_of, with_time
+from driftcast.operators.series import (daily_levels, daily_stats, fill_daily, filter_since, rolling_mean_of,
+                                        with_time)
 
 Keys = Sequence[str]
 
@@ -37,6 +38,15 @@ PREDICTED = "predicted"
 BEYOND_HORIZON = "beyond_horizon"
 
 
+def changes_from_levels(levels: DataFrame, window: int = DEFAULT_WINDOW, keys: Keys = ("series_id",)) -> DataFrame:
+    """Kept day-over-day changes and their moving average, from dense filled daily levels."""
+    w = Window.partitionBy(*keys).orderBy("day")
+    changed = levels.select(*keys, "day", F.col("filled").alias("level"),
+                            (F.col("filled") - F.lag("filled").over(w)).alias("change"))
+    kept = changed.where(F.col("change") >= 0)
+    return kept.withColumn("change_avg", rolling_mean_of("change", window, w))
+
+
 def daily_change(polls: DataFrame, start=DEFAULT_START, window: int = DEFAULT_WINDOW,
                  keys: Keys = ("series_id",), ts: str = "ts", value: str = "value") -> DataFrame:
     """Per series and kept day: ``level``, ``change`` and its moving average ``change_avg``.
@@ -46,12 +56,7 @@ def daily_change(polls: DataFrame, start=DEFAULT_START, window: int = DEFAULT_WI
     day of the next one. ``change_avg`` averages the last ``window`` kept rows, so it can span
     more than ``window`` days, and is NULL while fewer than ``window`` kept rows exist.
     """
-    levels = daily_levels(polls, keys, ts, value, start=start)
-    w = Window.partitionBy(*keys).orderBy("day")
-    changed = levels.select(*keys, "day", F.col("filled").alias("level"),
-                            (F.col("filled") - F.lag("filled").over(w)).alias("change"))
-    kept = changed.where(F.col("change") >= 0)
-    return kept.withColumn("change_avg", rolling_mean_of("change", window, w))
+    return changes_from_levels(daily_levels(polls, keys, ts, value, start=start), window, keys)
 
 
 def growth_rate(changes: DataFrame, keys: Keys = ("series_id",)) -> DataFrame:
@@ -67,11 +72,29 @@ def growth_rate(changes: DataFrame, keys: Keys = ("series_id",)) -> DataFrame:
 def forecast_inputs(polls: DataFrame, start=DEFAULT_START, window: int = DEFAULT_WINDOW,
                     keys: Keys = ("series_id",), ts: str = "ts", value: str = "value",
                     tiebreak: str = "poll_id") -> DataFrame:
-    """Per series with rows from ``start`` on: anchor ``last_ts``/``last_value`` and ``rate``."""
-    since = filter_since(with_time(polls, ts), start, ts)
-    anchor = last_observation(since, keys, ts, value, tiebreak).drop("n_rows")
-    rate = growth_rate(daily_change(since, None, window, keys, ts, value), keys).drop("last_day")
-    return anchor.join(rate, list(keys), "left") if keys else anchor.join(rate, how="left")
+    """Per series with rows from ``start`` on: anchor ``last_ts``/``last_value`` and ``rate``.
+
+    One pass: the history is scanned and aggregated once per series and day (mean, row count and
+    the day's last row), the days are filled and differenced, and a single per-series aggregate
+    takes both the anchor (the last of the days' last rows) and the rate (the moving average on
+    the last kept day). The moving average over kept days is a range frame on a running count of
+    kept days, so dropped days stay in place and no second window pass over a filtered table is
+    needed. Aggregation, every window and the final aggregate share one exchange by series.
+    """
+    daily = daily_stats(polls, keys, ts, value, start, tiebreak)
+    levels = fill_daily(daily, keys, carry=["last_row"])
+    w = Window.partitionBy(*keys).orderBy("day")
+    change = F.col("filled") - F.lag("filled").over(w)
+    t = levels.withColumn("change", change).withColumn("_kept", F.coalesce(F.col("change") >= 0, F.lit(False)))
+    t = t.withColumn("_idx", F.count(F.when(F.col("_kept"), F.lit(1))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    frame = Window.partitionBy(*keys).orderBy("_idx").rangeBetween(1 - window, 0)
+    kept_change = F.when(F.col("_kept"), F.col("change"))
+    moving = F.when(F.count(kept_change).over(frame) == window, F.avg(kept_change).over(frame))
+    t = t.withColumn("change_avg", F.when(F.col("_kept"), moving))
+    out = t.groupBy(*keys).agg(F.max("last_row").alias("_a"),
+                               F.max_by("change_avg", F.when(F.col("_kept"), F.col("day"))).alias("_avg"))
+    return out.select(*keys, F.col("_a.t").alias("last_ts"), F.col("_a.v").alias("last_value"),
+                      (F.col("_avg") / F.lit(24.0)).alias("rate"))
 
 
 def projection(last_value: Column, rate: Column, step: Column) -> Column:

@@ -189,28 +189,45 @@ def resample(df: DataFrame, unit: str = "day", keys: Keys = ("series_id",), ts:
         F.when(first, F.col("n_rows")).otherwise(F.lit(0)).cast("bigint").alias("n_rows"))
 
 
-def daily_levels(df: DataFrame, keys: Keys = ("series_id",), ts: str = "ts", value: str = "value",
-                 start=None) -> DataFrame:
-    """Dense daily means with gaps filled on a straight line, in one pass.
-
-    Output: ``(*keys, day, mean_value, n_rows, filled)``. Days between two known days get
-    ``v0 + (v1 - v0) * (day - d0) / (d1 - d0)``; days before a series' first known day stay
-    NULL, days after its last known day repeat it. A day holding only NULL values is a gap.
-    The neighbours are found on the sparse daily rows (``last``/``first`` ignoring NULLs) and
-    carried into the exploded gap days, so daily aggregation and every window share a single
-    exchange keyed by series.
+def last_row_struct(ts: str = "ts", value: str = "value", tiebreak: str = "poll_id") -> Column:
+    """A struct ordered like the series order: its maximum is the last row (time, then a known
+    value over NULL, then the value, then the tiebreak)."""
+    return F.struct(F.col(ts).alias("t"), F.col(value).isNotNull().alias("h"),
+                    F.col(value).alias("v"), F.col(tiebreak).alias("k"))
+
+
+def daily_stats(df: DataFrame, keys: Keys = ("series_id",), ts: str = "ts", value: str = "value",
+                start=None, tiebreak: str | None = None) -> DataFrame:
+    """Per series and day with rows: mean value, row count and (with ``tiebreak``) the day's last row.
+
+    One aggregate, combined map-side before the shuffle on ``(keys, day)``.
     """
     rows = with_time(df, ts)
     if start is not None:
         rows = filter_since(rows, start, ts)
-    daily = (rows.groupBy(*keys, F.to_date(ts).alias("day"))
-             .agg(F.avg(value).alias("mean_value"), F.count(F.lit(1)).alias("n_rows")))
+    aggs = [F.avg(value).alias("mean_value"), F.count(F.lit(1)).alias("n_rows")]
+    if tiebreak:
+        aggs.append(F.max(last_row_struct(ts, value, tiebreak)).alias("last_row"))
+    return rows.groupBy(*keys, F.to_date(ts).alias("day")).agg(*aggs)
+
+
+def fill_daily(daily: DataFrame, keys: Keys = ("series_id",), carry: Sequence[str] = ()) -> DataFrame:
+    """Dense days with gaps filled on a straight line, from sparse per-day means.
+
+    Input: ``(*keys, day, mean_value, n_rows)`` for days with rows. Output:
+    ``(*keys, day, mean_value, n_rows, filled)`` for every day from each series' first to last;
+    ``carry`` columns are kept on days with rows and NULL on filled-in days.
+    Days between two known days get ``v0 + (v1 - v0) * (day - d0) / (d1 - d0)``; days before a
+    series' first known day stay NULL, days after its last known day repeat it. A day holding only
+    NULL values is a gap. The neighbours are found on the sparse rows (``last``/``first`` ignoring
+    NULLs) and carried into the exploded gap days, so all windows share one exchange by series.
+    """
     w = Window.partitionBy(*keys).orderBy("day")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     after = w.rowsBetween(1, Window.unboundedFollowing)
     known = F.col("mean_value").isNotNull()
     daily = daily.select(
-        "*",
+        *keys, "day", "mean_value", "n_rows", *carry,
         F.lead("day").over(w).alias("_next"),
         F.last(F.when(known, F.col("day")), True).over(upto).alias("_d0"),
         F.last(F.when(known, F.col("mean_value")), True).over(upto).alias("_v0"),
@@ -229,7 +246,16 @@ def daily_levels(df: DataFrame, keys: Keys = ("series_id",), ts: str = "ts", val
               .when(F.col("_d0").isNotNull(), F.col("_v0")))
     return ex.select(*keys, day.alias("day"), mean.alias("mean_value"),
                      F.when(F.col("_k") == 0, F.col("n_rows")).otherwise(F.lit(0)).cast("bigint").alias("n_rows"),
-                     filled.alias("filled"))
+                     filled.alias("filled"), *[F.when(F.col("_k") == 0, F.col(c)).alias(c) for c in carry])
+
+
+def daily_levels(df: DataFrame, keys: Keys = ("series_id",), ts: str = "ts", value: str = "value",
+                 start=None) -> DataFrame:
+    """Dense daily means with gaps filled on a straight line: ``daily_stats`` then ``fill_daily``.
+
+    Output: ``(*keys, day, mean_value, n_rows, filled)``.
+    """
+    return fill_daily(daily_stats(df, keys, ts, value, start), keys)
 
 
 def interpolate_linear(df: DataFrame, keys: Keys = ("series_id",), order: str = "day",

@@ -15,13 +15,14 @@ pass over the data plus one row per series and day, not one full forecast per cu
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftcast.operators import forecast as fc
-from driftcast.operators.series import daily_levels, filter_since, with_time
+from driftcast.operators.series import fill_daily, filter_since, last_row_struct, with_time
 
 
 def backtest(polls: DataFrame, targets: DataFrame, first_cutoff: str, last_cutoff: str,
@@ -31,50 +32,55 @@ def backtest(polls: DataFrame, targets: DataFrame, first_cutoff: str, last_cutof
     the forecast made from rows before the cutoff, when the target was actually reached at or
     after the cutoff, and the error in hours (positive: predicted too late)."""
     k = list(keys)
-    rows = with_time(polls)
-    since = filter_since(rows, start)
     n = window
+    t = targets.select(*k, "target")
+    start_ts = _ts(start)
+    lo = min(start_ts, _ts(first_cutoff))
+    in_window = F.col("ts") >= F.lit(start_ts).cast("timestamp_ntz")
+
+    # One pass over the history: per series and day, the forecast's daily mean, row count and
+    # last row (rows from the start on), and the first time the target was met that day.
+    rows = filter_since(with_time(polls), lo).join(t, k, "left")
+    daily = rows.groupBy(*k, F.to_date("ts").alias("day")).agg(
+        F.avg(F.when(in_window, F.col("value"))).alias("mean_value"),
+        F.count(F.when(in_window, F.lit(1))).alias("n_rows"),
+        F.max(F.when(in_window, last_row_struct())).alias("last_row"),
+        F.min(F.when(F.col("value") >= F.col("target"), F.col("ts"))).alias("_hit"))
 
-    # Per day from the start on: the day's last row, and the kept-change state as of known days.
-    last_row = since.groupBy(*k, F.to_date("ts").alias("day")).agg(
-        F.max(F.struct(F.col("ts").alias("t"), F.col("value").isNotNull().alias("h"),
-                       F.col("value").alias("v"), F.col("poll_id").alias("p"))).alias("_row"))
-    levels = daily_levels(since, k)
+    # Dense days: level, change, and as of each day the kept-change count and last ``n`` kept
+    # changes (a range frame on the running count of kept days).
+    levels = fill_daily(daily.where(F.col("n_rows") > 0), k, carry=["last_row", "_hit"])
     w = Window.partitionBy(*k).orderBy("day")
-    changes = levels.withColumn("change", F.col("filled") - F.lag("filled").over(w))
-    kept = changes.where(F.col("change") >= 0).select(
+    change = F.col("filled") - F.lag("filled").over(w)
+    d = levels.withColumn("change", change).withColumn("_kept", F.coalesce(F.col("change") >= 0, F.lit(False)))
+    d = d.withColumn("_idx", F.count(F.when(F.col("_kept"), F.lit(1))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    recent = Window.partitionBy(*k).orderBy("_idx").rangeBetween(1 - n, 0)
+    d = d.withColumn("_arr", F.collect_list(F.when(F.col("_kept"), F.col("change"))).over(recent))
+    state = d.select(
         *k, "day",
-        F.row_number().over(w).alias("cnt"),
-        F.collect_list("change").over(w.rowsBetween(1 - n, 0)).alias("arr"))
-    dense = changes.join(kept, [*k, "day"], "left")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    kept_asof = F.last(F.when(F.col("cnt").isNotNull(), F.struct("cnt", "arr")), True).over(upto)
-    dense = dense.withColumn("_kept_asof", kept_asof)
-    state = dense.join(last_row, [*k, "day"], "left").select(
-        *k, "day",
-        F.when(F.col("n_rows") > 0, F.struct(F.col("day").alias("d"), F.col("_row").alias("r"))).alias("_l"),
+        F.when(F.col("n_rows") > 0, F.struct(F.col("day").alias("d"), F.col("last_row").alias("r"))).alias("_l"),
         F.when(F.col("mean_value").isNotNull(),
-               F.struct(F.col("day").alias("d"), F.col("_kept_asof").alias("s"))).alias("_k"))
+               F.struct(F.col("day").alias("d"),
+                        F.struct(F.col("_idx").alias("cnt"), F.col("_arr").alias("arr")).alias("s"))).alias("_k"),
+        "_hit")
+    events = state.withColumn("_order", F.lit(1))
+    if lo < start_ts:
+        early = daily.where((F.col("n_rows") == 0) & F.col("_hit").isNotNull()).select(*k, "day", "_hit")
+        events = events.unionByName(early.withColumn("_order", F.lit(1)), allowMissingColumns=True)
 
-    # Per day over all rows: the first time the target was met.
-    t = targets.select(*k, "target")
-    hits = (rows.where(F.col("value").isNotNull()).join(t, k, "inner").where(F.col("value") >= F.col("target"))
-            .groupBy(*k, F.to_date("ts").alias("day")).agg(F.min("ts").alias("_hit")))
-
-    cut = t.select(*k, F.explode(F.sequence(F.to_date(F.lit(first_cutoff)), F.to_date(F.lit(last_cutoff)),
-                                            F.expr("INTERVAL 1 DAY"))).alias("day"))
-    data = state.join(hits, [*k, "day"], "full").withColumn("_order", F.lit(1))
-    probe = cut.withColumn("_order", F.lit(0))
-    events = data.unionByName(probe, allowMissingColumns=True)
+    # As-of lookup: each cutoff sees the last state strictly before its day and the first hit
+    # from its day on.
+    cut = t.select(*k, "target", F.explode(F.sequence(F.to_date(F.lit(first_cutoff)), F.to_date(F.lit(last_cutoff)),
+                                                      F.expr("INTERVAL 1 DAY"))).alias("day"))
+    events = events.unionByName(cut.withColumn("_order", F.lit(0)), allowMissingColumns=True)
     we = Window.partitionBy(*k).orderBy("day", "_order")
     before = we.rowsBetween(Window.unboundedPreceding, 0)
     after = we.rowsBetween(0, Window.unboundedFollowing)
-    asof = events.select(
-        *k, "day", "_order",
+    at_cut = events.select(
+        *k, "day", "_order", "target",
         F.last("_l", True).over(before).alias("_l"),
         F.last("_k", True).over(before).alias("_k"),
-        F.first("_hit", True).over(after).alias("reached_ts"))
-    at_cut = asof.where(F.col("_order") == 0)
+        F.first("_hit", True).over(after).alias("reached_ts")).where(F.col("_order") == 0)
 
     z = F.datediff(F.col("_l.d"), F.col("_k.d"))
     cnt = F.coalesce(F.col("_k.s.cnt"), F.lit(0))
@@ -84,16 +90,17 @@ def backtest(polls: DataFrame, targets: DataFrame, first_cutoff: str, last_cutof
     avg = (F.when(F.col("_k").isNull() | (cnt + z < n), F.lit(None).cast("double"))
            .when(take == 0, F.lit(0.0))
            .otherwise(tail_sum / F.lit(float(n))))
-    inputs = at_cut.select(
-        *k, F.col("day").cast("timestamp_ntz").alias("cutoff"),
-        F.col("_l.r.t").alias("last_ts"), F.col("_l.r.v").alias("last_value"),
-        (avg / F.lit(24.0)).alias("rate"), "reached_ts")
-    inputs = inputs.where(F.col("last_ts").isNotNull())
-    probe_targets = cut.join(t, k).select(*k, F.col("day").cast("timestamp_ntz").alias("cutoff"), "target")
-    pred = fc.predict_target_time(inputs.drop("reached_ts"), probe_targets, [*k, "cutoff"], "target", days,
-                                  tolerance)
-    reached = at_cut.select(*k, F.col("day").cast("timestamp_ntz").alias("cutoff"), "reached_ts")
-    out = pred.join(reached, [*k, "cutoff"], "left")
-    err = (F.unix_micros(F.col("predicted_ts").cast("timestamp")) -
+    last_ts, last_value, rate = F.col("_l.r.t"), F.col("_l.r.v"), avg / F.lit(24.0)
+    predicted, status = fc.target_decision(last_ts, last_value, rate, F.col("target"), days, tolerance)
+    err = (F.unix_micros(predicted.cast("timestamp")) -
            F.unix_micros(F.col("reached_ts").cast("timestamp"))) / F.lit(3_600_000_000.0)
-    return out.select(*k, "cutoff", "predicted_ts", "status", "reached_ts", err.alias("error_hours"))
+    return at_cut.select(*k, F.col("day").cast("timestamp_ntz").alias("cutoff"), predicted.alias("predicted_ts"),
+                         status.alias("status"), "reached_ts", err.alias("error_hours"))
+
+
+def _ts(value) -> dt.datetime:
+    if isinstance(value, dt.datetime):
+        return value
+    if isinstance(value, dt.date):
+        return dt.datetime(value.year, value.month, value.day)
+    return dt.datetime.fromisoformat(str(value))

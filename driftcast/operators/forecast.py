@@ -152,18 +152,25 @@ def predict_target_time(inputs: DataFrame, targets: DataFrame, keys: Keys = ("se
     ``beyond_horizon``. One series never affects another.
     """
     joined = targets.select(*keys, *carry, F.col(target).alias("target")).join(inputs, list(keys), "left")
-    lv, rate, tgt = F.col("last_value"), F.col("rate"), F.col("target")
-    step = crossing_step(lv, rate, tgt, days, tolerance)
-    reached = lv >= tgt
+    predicted, status = target_decision(F.col("last_ts"), F.col("last_value"), F.col("rate"), F.col("target"),
+                                        days, tolerance)
+    return joined.select(*keys, *carry, "last_ts", "last_value", F.col("target").cast("bigint").alias("target"),
+                         "rate", predicted.alias("predicted_ts"), status.alias("status"))
+
+
+def target_decision(last_ts: Column, last_value: Column, rate: Column, target: Column, days: int = DEFAULT_DAYS,
+                    tolerance: float = DEFAULT_TOLERANCE) -> tuple[Column, Column]:
+    """``(predicted_ts, status)`` for one anchor, rate and target, as ``predict_target_time`` decides."""
+    step = crossing_step(last_value, rate, target, days, tolerance)
+    reached = last_value >= target
     status = (F.when(reached, F.lit(ALREADY_REACHED))
-              .when(lv.isNull() | rate.isNull(), F.lit(INSUFFICIENT_HISTORY))
+              .when(last_value.isNull() | rate.isNull(), F.lit(INSUFFICIENT_HISTORY))
               .when(step.isNotNull(), F.lit(PREDICTED))
               .otherwise(F.lit(BEYOND_HORIZON)))
-    predicted = (F.when(reached, F.col("last_ts"))
-                 .when(lv.isNotNull() & rate.isNotNull() & step.isNotNull(),
-                       F.col("last_ts") + F.make_dt_interval(F.lit(0), step.cast("int"))))
-    return joined.select(*keys, *carry, "last_ts", "last_value", F.col("target").cast("bigint").alias("target"),
-                         "rate", predicted.alias("predicted_ts"), status.alias("status"))
+    predicted = (F.when(reached, last_ts)
+                 .when(last_value.isNotNull() & rate.isNotNull() & step.isNotNull(),
+                       last_ts + F.make_dt_interval(F.lit(0), step.cast("int"))))
+    return predicted, status
 
 
 def first_crossing(polls: DataFrame, targets: DataFrame, keys: Keys = ("series_id",), ts: str = "ts",

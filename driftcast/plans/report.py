@@ -40,14 +40,30 @@ def overlay_inputs(spark: SparkSession, base: str, trailing_days: int = TRAILING
 
 
 def forecast_overlay(spark: SparkSession, base: str, trailing_days: int = TRAILING_DAYS) -> DataFrame:
-    """Recent minute means beside a daily straight ramp from the latest mean to the target."""
-    minutes, heads = overlay_inputs(spark, base, trailing_days)
-    actual = minutes.where(F.col("mean_value").isNotNull()).select(
-        *KEYS, F.col("minute").alias("ts"), F.col("mean_value").alias("actual"))
-    ramp = gen.linear_ramp(heads.where(F.col("predicted_ts").isNotNull()), "a", "target", "D", KEYS + ["m0"])
-    future = ramp.select(*KEYS, (F.col("m0") + F.make_dt_interval(F.col("i"))).alias("ts"),
-                         F.col("value").alias("forecast"))
-    return actual.join(future, KEYS + ["ts"], "full").select(*KEYS, "ts", "actual", "forecast")
+    """Recent minute means beside a daily straight ramp from the latest mean to the target.
+
+    One pass over the trailing minutes: a window over each series' minute rows (at most one row
+    per minute of the trailing window, however many observations) finds the latest minute, and
+    that minute's row is exploded into the ramp's daily points. Actual and forecast meet only at
+    the latest minute, so no join of the two sides is needed.
+    """
+    from pyspark.sql import Window
+    recent = sr.filter_trailing(polls(spark, base), trailing_days, KEYS)
+    minutes = sr.resample(recent, "minute", KEYS, dense=False, bucket="minute")
+    w = Window.partitionBy(*KEYS)
+    latest = minutes.withColumn("_m0", F.max("minute").over(w))
+    pred = time_to_target(spark, base).where(F.col("predicted_ts").isNotNull()).select(*KEYS, "target", "predicted_ts")
+    rows = latest.join(pred, KEYS, "left")
+    span = F.unix_micros(F.col("predicted_ts").cast("timestamp")) - F.unix_micros(F.col("minute").cast("timestamp"))
+    head = (F.col("minute") == F.col("_m0")) & F.col("predicted_ts").isNotNull() & F.col("mean_value").isNotNull()
+    rows = rows.withColumn("_span", F.when(head, F.floor(span / F.lit(_DAY_US)).cast("int")))
+    steps = F.when(F.col("_span").isNotNull(), F.sequence(F.lit(0), F.col("_span"))).otherwise(F.array(F.lit(0)))
+    ex = rows.withColumn("_step", F.explode(steps))
+    actual = F.when(F.col("_step") == 0, F.col("mean_value"))
+    forecast = F.when(F.col("_span").isNotNull(), gen.ramp_value(F.col("mean_value"), F.col("target"), F.col("_step"), F.col("_span")))
+    out = ex.select(*KEYS, (F.col("minute") + F.make_dt_interval(F.col("_step"))).alias("ts"),
+                    actual.alias("actual"), forecast.alias("forecast"))
+    return out.where(F.col("actual").isNotNull() | F.col("forecast").isNotNull())
 
 
 def linear_ramp(spark: SparkSession, base: str) -> DataFrame:

@@ -75,12 +75,13 @@ def backtest(polls: DataFrame, targets: DataFrame, first_cutoff: str, last_cutof
     events = events.unionByName(cut.withColumn("_order", F.lit(0)), allowMissingColumns=True)
     we = Window.partitionBy(*k).orderBy("day", "_order")
     before = we.rowsBetween(Window.unboundedPreceding, 0)
-    after = we.rowsBetween(0, Window.unboundedFollowing)
+    after = (Window.partitionBy(*k).orderBy(F.col("day").desc(), F.col("_order").desc())
+             .rowsBetween(Window.unboundedPreceding, 0))
     at_cut = events.select(
         *k, "day", "_order", "target",
         F.last("_l", True).over(before).alias("_l"),
         F.last("_k", True).over(before).alias("_k"),
-        F.first("_hit", True).over(after).alias("reached_ts")).where(F.col("_order") == 0)
+        F.last("_hit", True).over(after).alias("reached_ts")).where(F.col("_order") == 0)
 
     z = F.datediff(F.col("_l.d"), F.col("_k.d"))
     cnt = F.coalesce(F.col("_k.s.cnt"), F.lit(0))

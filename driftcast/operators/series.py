@@ -224,15 +224,17 @@ def fill_daily(daily: DataFrame, keys: Keys = ("series_id",), carry: Sequence[st
     """
     w = Window.partitionBy(*keys).orderBy("day")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # The next known day, as a running frame over the reversed order: frames that run to the
+    # partition's end are recomputed for every row, running frames are not.
+    after = Window.partitionBy(*keys).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
     known = F.col("mean_value").isNotNull()
     daily = daily.select(
         *keys, "day", "mean_value", "n_rows", *carry,
         F.lead("day").over(w).alias("_next"),
         F.last(F.when(known, F.col("day")), True).over(upto).alias("_d0"),
         F.last(F.when(known, F.col("mean_value")), True).over(upto).alias("_v0"),
-        F.first(F.when(known, F.col("day")), True).over(after).alias("_d1"),
-        F.first(F.when(known, F.col("mean_value")), True).over(after).alias("_v1"))
+        F.last(F.when(known, F.col("day")), True).over(after).alias("_d1"),
+        F.last(F.when(known, F.col("mean_value")), True).over(after).alias("_v1"))
     steps = F.when(F.col("_next").isNull(), F.array(F.lit(0))).otherwise(
         F.sequence(F.lit(0), F.datediff(F.col("_next"), F.col("day")) - 1))
     ex = daily.withColumn("_k", F.explode(steps))
@@ -270,12 +272,12 @@ def interpolate_linear(df: DataFrame, keys: Keys = ("series_id",), order: str =
     tmp = df.withColumn("_pos", pos)
     w = Window.partitionBy(*keys).orderBy("_pos")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy(*keys).orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
     known = F.col(value).isNotNull()
     p0 = F.last(F.when(known, F.col("_pos")), True).over(upto)
     v0 = F.last(F.when(known, F.col(value)), True).over(upto)
-    p1 = F.first(F.when(known, F.col("_pos")), True).over(after)
-    v1 = F.first(F.when(known, F.col(value)), True).over(after)
+    p1 = F.last(F.when(known, F.col("_pos")), True).over(after)
+    v1 = F.last(F.when(known, F.col(value)), True).over(after)
     tmp = tmp.select("*", p0.alias("_p0"), v0.alias("_v0"), p1.alias("_p1"), v1.alias("_v1"))
     between = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * (F.col("_pos") - F.col("_p0")).cast("double") \
         / (F.col("_p1") - F.col("_p0")).cast("double")

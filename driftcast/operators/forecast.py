@@ -75,13 +75,20 @@ def forecast_inputs(polls: DataFrame, start=DEFAULT_START, window: int = DEFAULT
     """Per series with rows from ``start`` on: anchor ``last_ts``/``last_value`` and ``rate``.
 
     One pass: the history is scanned and aggregated once per series and day (mean, row count and
-    the day's last row), the days are filled and differenced, and a single per-series aggregate
-    takes both the anchor (the last of the days' last rows) and the rate (the moving average on
-    the last kept day). The moving average over kept days is a range frame on a running count of
-    kept days, so dropped days stay in place and no second window pass over a filtered table is
-    needed. Aggregation, every window and the final aggregate share one exchange by series.
+    the day's last row), then ``inputs_from_daily`` finishes the forecast inputs.
+    """
+    return inputs_from_daily(daily_stats(polls, keys, ts, value, start, tiebreak), window, keys)
+
+
+def inputs_from_daily(daily: DataFrame, window: int = DEFAULT_WINDOW, keys: Keys = ("series_id",)) -> DataFrame:
+    """Anchor and rate per series from per-day stats ``(*keys, day, mean_value, n_rows, last_row)``.
+
+    The days are filled and differenced, and a single per-series aggregate takes both the anchor
+    (the last of the days' last rows) and the rate (the moving average on the last kept day). The
+    moving average over kept days is a range frame on a running count of kept days, so dropped
+    days stay in place and no second window pass over a filtered table is needed. Every window and
+    the final aggregate share one exchange by series.
     """
-    daily = daily_stats(polls, keys, ts, value, start, tiebreak)
     levels = fill_daily(daily, keys, carry=["last_row"])
     w = Window.partitionBy(*keys).orderBy("day")
     change = F.col("filled") - F.lag("filled").over(w)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from driftcast.operators import forecast as fc
 from driftcast.operators.relational import stamp_rows
+from driftcast.operators.series import filter_since, last_row_struct, with_time
 from driftcast.plans.ingest import snapshot_rows
 from driftcast.plans.registry import new_registry_rows, stamp_new_rows
 from driftcast.session import ensure_utc
@@ -94,20 +95,43 @@ def run_registry_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
     return _run(_source(spark, source_dir, schema, max_files), handle, checkpoint, max_files)
 
 
+def day_partials(rows: DataFrame, start: str = fc.DEFAULT_START) -> DataFrame:
+    """Mergeable per-day state from raw rows: value sum and count, row count and last row."""
+    since = filter_since(with_time(rows), start)
+    return since.groupBy("series_id", F.to_date("ts").alias("day")).agg(
+        F.sum("value").alias("value_sum"), F.count("value").alias("value_count"),
+        F.count(F.lit(1)).alias("n_rows"), F.max(last_row_struct()).alias("last_row"))
+
+
+def merge_day_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial day states into ``(series_id, day, mean_value, n_rows, last_row)``."""
+    merged = partials.groupBy("series_id", "day").agg(
+        F.sum("value_sum").alias("_sum"), F.sum("value_count").alias("_cnt"),
+        F.sum("n_rows").alias("n_rows"), F.max("last_row").alias("last_row"))
+    mean = F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt"))
+    return merged.select("series_id", "day", mean.alias("mean_value"), F.col("n_rows").cast("bigint"), "last_row")
+
+
 def run_forecast_stream(spark: SparkSession, source_dir: str, schema: T.StructType, tracked: DataFrame,
-                        history_path: str, predictions_path: str, checkpoint: str, max_files: int | None = 1,
+                        state_path: str, predictions_path: str, checkpoint: str, max_files: int | None = 1,
                         start: str = fc.DEFAULT_START, window: int = fc.DEFAULT_WINDOW, days: int = fc.DEFAULT_DAYS,
                         tolerance: float = fc.DEFAULT_TOLERANCE):
     """After each batch of snapshot rows, log a fresh prediction for every series in the batch,
-    computed over all of that series' rows received so far (late rows included)."""
+    computed over all of that series' rows received so far (late rows included).
+
+    The state is not the raw history but per-batch, per-day partial aggregates (value sum and
+    count, row count, last row): a late row only changes its own day. Each batch overwrites its
+    own part of the state, so a replayed batch is not counted twice, and the forecast of the
+    touched series is computed from their merged day states, one row per day.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{history_path}/{BATCH}={batch_id}")
-        history = spark.read.parquet(history_path).where(F.col(BATCH) <= batch_id)
-        touched = spark.read.parquet(f"{history_path}/{BATCH}={batch_id}").select("series_id").distinct()
-        rows = history.join(touched, "series_id", "left_semi")
-        targets = tracked.join(touched, "series_id", "left_semi")
-        pred = fc.predict_target_time(fc.forecast_inputs(rows, start, window), targets, ["series_id"], "target",
-                                      days, tolerance)
+        day_partials(batch, start).write.mode("overwrite").parquet(f"{state_path}/{BATCH}={batch_id}")
+        mine = spark.read.parquet(f"{state_path}/{BATCH}={batch_id}")
+        touched = mine.select("series_id").distinct()
+        history = spark.read.parquet(state_path).where(F.col(BATCH) <= batch_id).join(touched, "series_id", "left_semi")
+        inputs = fc.inputs_from_daily(merge_day_partials(history), window, ["series_id"])
+        targets = tracked.join(batch.select("series_id").distinct(), "series_id", "left_semi")
+        pred = fc.predict_target_time(inputs, targets, ["series_id"], "target", days, tolerance)
         pred.write.mode("overwrite").parquet(f"{predictions_path}/{BATCH}={batch_id}")
 
     return _run(_source(spark, source_dir, schema, max_files), handle, checkpoint, max_files)

@@ -22,8 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftcast.operators.series import (daily_levels, daily_stats, fill_daily, filter_since, rolling_mean_of,
-                                        with_time)
+from driftcast.operators.series import daily_levels, daily_stats, fill_daily, rolling_mean_of, with_time
 
 Keys = Sequence[str]
 

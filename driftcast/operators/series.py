@@ -40,10 +40,6 @@ def series_order(ts: str = "ts", value: str = "value", tiebreak: str | None = "p
     return order
 
 
-def series_window(keys: Keys, ts: str = "ts", value: str = "value", tiebreak: str | None = "poll_id"):
-    return Window.partitionBy(*keys).orderBy(*series_order(ts, value, tiebreak))
-
-
 def with_time(df: DataFrame, ts: str = "ts") -> DataFrame:
     """Rows that have a time; rows without one cannot be placed in a series."""
     return df.where(F.col(ts).isNotNull())
@@ -54,11 +50,6 @@ def filter_since(df: DataFrame, start, ts: str = "ts") -> DataFrame:
     return df.where(F.col(ts) >= _ts_literal(start))
 
 
-def filter_until(df: DataFrame, end, ts: str = "ts") -> DataFrame:
-    """Rows observed strictly before ``end``."""
-    return df.where(F.col(ts) < _ts_literal(end))
-
-
 def filter_trailing(df: DataFrame, days: int = 60, keys: Keys = ("series_id",), ts: str = "ts") -> DataFrame:
     """Rows within ``days`` days of their own series' latest time (inclusive).
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from driftcast.plans import forecast, ingest, registry
 
 
@@ -27,3 +29,21 @@ def test_no_python_or_single_partition_window(spark, small):
 def test_daily_change_aggregates_before_shuffling(spark, small):
     plan = _plan(forecast.daily_change(spark, small))
     assert "partial_avg" in plan
+
+
+def _history_scans(plan: str) -> int:
+    return len(re.findall(r"FileScan parquet [^\n]*count_polls\.parquet", plan))
+
+
+def test_flagship_reads_history_once(spark, small):
+    assert _history_scans(_plan(forecast.time_to_target(spark, small))) == 1
+
+
+def test_backtest_reads_history_once(spark, small):
+    from driftcast.plans import fleet
+    assert _history_scans(_plan(fleet.backtest_forecast(spark, small))) == 1
+
+
+def test_positional_windows_are_not_per_series(spark, small):
+    plan = _plan(forecast.lag_difference(spark, small))
+    assert "Exchange hashpartitioning(series_id" not in plan

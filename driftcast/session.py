@@ -78,9 +78,12 @@ def reliable_checkpoint(df):
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+    try:
+        sc = spark.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+    except Exception:
+        pass
     return df.checkpoint(eager=True)
 
 

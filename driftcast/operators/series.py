@@ -5,10 +5,11 @@ time column and a value column. Each stored row is a level (a running total), no
 Order inside a series is: time ascending, value ascending with NULL first, then a unique
 tiebreak column, so positional operators are deterministic even when times repeat.
 
-Every operator is a composition of built-in aggregates and window functions. Windows are
-partitioned by the series keys, so the work spreads over series; operators that reduce to one
-row per day or minute first (resample, daily change) aggregate before they shuffle, so even a
-series holding a large share of the rows arrives at its window as a few hundred rows.
+Every operator is a composition of built-in aggregates and window functions. Operators that
+reduce to one row per day or minute (resample, daily levels) aggregate map-side before they
+shuffle, so even a series holding a large share of the rows arrives at its per-series window as
+one row per day. Positional operators over raw rows (lag, rolling mean) use lookback windows over
+range partitions (``driftcast.operators.sequential``), so a hot series is split across tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftcast.operators.sequential import lookback_window
+
 Keys = Sequence[str]
 
 
@@ -85,7 +88,6 @@ def lag_difference(df: DataFrame, keys: Keys = ("series_id",), ts: str = "ts", v
     adjacent one even if its value is NULL. Repeats are separate rows and give 0. Evaluated as a
     lookback window over range partitions, so a hot series is spread over many tasks.
     """
-    from driftcast.operators.sequential import lookback_window
     return lookback_window(with_time(df, ts), keys, series_order(ts, value, tiebreak), 1,
                            lambda w: {name: F.col(value) - F.lag(value).over(w)})
 
@@ -102,8 +104,6 @@ def rolling_mean(df: DataFrame, n: int = 7, keys: Keys = ("series_id",), ts: str
     NULL until ``n`` rows exist, and when any of the ``n`` values is NULL. The frame counts
     rows, not time. Evaluated as a lookback window over range partitions (see ``sequential``).
     """
-    from driftcast.operators.sequential import lookback_window
-
     def mean_of_last(w):
         frame = w.rowsBetween(1 - n, 0)
         full = F.count(F.lit(1)).over(frame) == n

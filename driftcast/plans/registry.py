@@ -201,14 +201,18 @@ def scan_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_counts_of(stored: DataFrame, feed_df: DataFrame, tracked_df: DataFrame) -> DataFrame:
-    """Per tracked series: feed entries read, registry rows stored, merged rows and added rows."""
-    fetched = feed_entries(feed_df).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("fetched"))
-    stored_n = stored.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("stored"))
-    merged = merged_registry(stored, feed_df).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("merged"), F.count_if(F.col("source") == "feed").alias("added"))
-    out = tracked_df.select(*KEYS)
-    for part in (fetched, stored_n, merged):
-        out = out.join(part, KEYS, "left")
+    """Per tracked series: feed entries read, registry rows stored, merged rows and added rows.
+
+    Feeds are parsed once: entries and stored rows are counted per series and name in one
+    aggregate (NULL names are one name), and the per-series totals follow from it.
+    """
+    entries = feed_entries(feed_df).select("series_id", "name", F.lit(0).alias("_s"), F.lit(1).alias("_f"))
+    rows = stored.select("series_id", "name", F.lit(1).alias("_s"), F.lit(0).alias("_f")).unionByName(entries)
+    per_name = rows.groupBy("series_id", "name").agg(F.sum("_s").alias("_stored"), F.sum("_f").alias("_fed"))
+    totals = per_name.groupBy(*KEYS).agg(
+        F.sum("_fed").alias("fetched"), F.sum("_stored").alias("stored"),
+        F.count(F.lit(1)).alias("merged"), F.count_if(F.col("_stored") == 0).alias("added"))
+    out = tracked_df.select(*KEYS).join(totals, KEYS, "left")
     return out.select(*KEYS, *[rel.zero_if_null(c) for c in ("fetched", "stored", "merged", "added")])
 
 

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from driftcast.llm.words import slices
+
 CACHED_WORDS = 400_000
 TREE_CELLS = 1 << 20
 SHORT_WORD = 64
@@ -273,7 +275,7 @@ def encode_documents(docs: DataFrame, definition: str, text_col: str = "text", d
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer, known = BpeTokenizer(shipped.value), {}
         for batch in batches:
-            ids = tokenizer.encode(batch.tolist(), known)
+            ids = [i for part in slices(batch) for i in tokenizer.encode(part, known)]
             rows = [(len(i) // 4, hashlib.sha256(i).hexdigest(),
                      hashlib.sha256(tokenizer.decode(i).encode("utf-8")).hexdigest()) if digests else (len(i) // 4, i)
                     for i in ids]

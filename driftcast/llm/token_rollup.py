@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftcast.llm.bpe import BpeTokenizer
+from driftcast.llm.words import slices
 
 GROUP = ("source", "lang", "tokenizer")
 DELTA = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -28,7 +29,8 @@ def count_tokens(docs: DataFrame, definition: str, text_col: str = "text", count
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer, known = BpeTokenizer(shipped.value), {}
         for batch in batches:
-            yield pd.Series([len(ids) // 4 for ids in tokenizer.encode(batch.tolist(), known)], dtype="int64")
+            sizes = [len(ids) // 4 for part in slices(batch) for ids in tokenizer.encode(part, known)]
+            yield pd.Series(sizes, dtype="int64")
 
     return docs.withColumn(count_col, count(F.col(text_col)))
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftcast.llm.labelled import labelled_sample
-from driftcast.llm.words import window_hashes
+from driftcast.llm.words import slices, window_hashes
 
 SAMPLE_PER_CLASS = 2_000
 DISCOUNT = 0.75
@@ -182,11 +182,11 @@ def fit_model(texts: list[list[str]], toxic: np.ndarray, weight: np.ndarray, sha
 
 
 def shared_counts(docs: DataFrame, text_col: str = "text") -> Order:
-    """Letter groups of the shared order over all documents: in how many words of how many batches of
+    """Letter groups of the shared order over all documents: in how many words of how many slices of
     documents each occurs. Only sums per group leave a task; an alphabet's groups are few."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            vocabulary = list({w for t in batch["text"] for w in letter_words(t)})
+        for part in (p for batch in batches for p in slices(batch["text"])):
+            vocabulary = list({w for t in part for w in letter_words(t)})
             h, _ = spell(vocabulary, (SHARED,))
             groups, first, n = np.unique(h[SHARED], return_index=True, return_counts=True)
             yield pd.DataFrame({"g": groups.view(np.int64), "b": h[1 - SHARED][first].view(np.int64), "n": n})
@@ -200,9 +200,9 @@ def shared_counts(docs: DataFrame, text_col: str = "text") -> Order:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, exclude=None, label_col: str = "toxic") -> ToxicityModel:
     """Fit on a bounded sample of labelled documents and the letter groups of all documents."""
     rows = labelled_sample(docs, labels, label_col, SAMPLE_PER_CLASS, exclude).toLocalIterator()
-    texts, label, weight = [], [], []
+    texts, label, weight, same = [], [], [], {}
     for r in rows:
-        texts.append(letter_words(r["text"]))
+        texts.append([same.setdefault(w, w) for w in letter_words(r["text"])])
         label.append(r["label"])
         weight.append(r["weight"])
     return fit_model(texts, np.array(label, int), np.array(weight, float), shared_counts(docs))
@@ -217,5 +217,6 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> C
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, float] = {}
         for batch in batches:
-            yield pd.Series(shipped.value.scores(batch, known), dtype="float64")
+            scores = [x for part in slices(batch) for x in shipped.value.scores(part, known)]
+            yield pd.Series(scores, dtype="float64")
     return score(text)

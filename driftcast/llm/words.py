@@ -6,10 +6,13 @@ exactly these six characters, and ``bytes.lower()`` changes A-Z only, so both ru
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 SPACES = " \t\n\v\f\r"
+SLICE_CHARS = 1 << 21
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
@@ -66,3 +69,19 @@ def repeated_window_words(hashes: np.ndarray, size: int) -> int:
     np.add.at(edge, starts, 1)
     np.add.at(edge, starts + size, -1)
     return int(np.count_nonzero(np.cumsum(edge[:-1]) > 0))
+
+
+def slices(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about ``SLICE_CHARS`` characters, each text whole.
+
+    Splitting a text into words takes many times its size; a task splits one slice at a time.
+    """
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "") + 50
+        if size >= SLICE_CHARS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part

@@ -15,7 +15,7 @@ TITLE_MARKER = " added to the index"
 # Parts of a page that never hold the visible count: comments and script elements. An
 # unterminated comment or script runs to the end of the page. Matching both in one pattern
 # scans the page once, left to right, so a comment inside a script (or the reverse) is
-# handled the way a browser would.
+# handled the way a browser would. A mark takes their place, so text before and after one stays apart.
 _HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)"
 # The first start tag named p (not pre, param, ...).
 _FIRST_P = r"(?i)<p(?=[\s/>])"
@@ -30,9 +30,9 @@ def html_count(html: Column, p_tag: str = _FIRST_P, count_tag: str = _STRONG_TEX
     trimmed, must be ASCII digits fitting 64 bits; anything else, thousands separators included,
     gives NULL, as do pages without the tags, empty or NULL pages. Broken markup is not repaired.
     """
-    visible = F.regexp_replace(html, _HIDDEN, "")
+    visible = F.regexp_replace(html, _HIDDEN, "<!>")
     at = F.regexp_instr(visible, F.lit(p_tag))
-    tail = F.when(at > 0, F.substring(visible, at, 1 << 30))
+    tail = F.when(at > 0, F.substr(visible, at))
     text = F.regexp_replace(F.regexp_extract(tail, count_tag, 1), r"^\s+|\s+$", "")
     return F.when(text.rlike(r"^[0-9]+$"), digits_to_bigint(text))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftcast.operators import forecast as fc
-from driftcast.operators.series import fill_daily, filter_since, last_row_struct, with_time
+from driftcast.operators.series import fill_daily, filter_since, join_series, last_row_struct, with_time
 
 
 def backtest(polls: DataFrame, targets: DataFrame, first_cutoff: str, last_cutoff: str,
@@ -40,7 +40,7 @@ def backtest(polls: DataFrame, targets: DataFrame, first_cutoff: str, last_cutof
 
     # One pass over the history: per series and day, the forecast's daily mean, row count and
     # last row (rows from the start on), and the first time the target was met that day.
-    rows = filter_since(with_time(polls), lo).join(t, k, "left")
+    rows = join_series(filter_since(with_time(polls), lo), t, k, "left")
     daily = rows.groupBy(*k, F.to_date("ts").alias("day")).agg(
         F.avg(F.when(in_window, F.col("value"))).alias("mean_value"),
         F.count(F.when(in_window, F.lit(1))).alias("n_rows"),

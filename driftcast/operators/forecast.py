@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftcast.operators.series import daily_levels, daily_stats, fill_daily, rolling_mean_of, with_time
+from driftcast.operators.series import (daily_levels, daily_stats, fill_daily, join_series, rolling_mean_of,
+                                        with_time)
 
 Keys = Sequence[str]
 
@@ -157,7 +158,7 @@ def predict_target_time(inputs: DataFrame, targets: DataFrame, keys: Keys = ("se
     rate), ``predicted`` (first hour reaching the target within the horizon) and
     ``beyond_horizon``. One series never affects another.
     """
-    joined = targets.select(*keys, *carry, F.col(target).alias("target")).join(inputs, list(keys), "left")
+    joined = join_series(targets.select(*keys, *carry, F.col(target).alias("target")), inputs, keys, "left")
     predicted, status = target_decision(F.col("last_ts"), F.col("last_value"), F.col("rate"), F.col("target"),
                                         days, tolerance)
     return joined.select(*keys, *carry, "last_ts", "last_value", F.col("target").cast("bigint").alias("target"),
@@ -187,12 +188,11 @@ def first_crossing(polls: DataFrame, targets: DataFrame, keys: Keys = ("series_i
     a filter and one partial aggregate per series.
     """
     t = targets.select(*keys, F.col(target).alias("_target"))
-    hits = (with_time(polls, ts).where(F.col(value).isNotNull())
-            .join(t, list(keys), "inner")
+    hits = (join_series(with_time(polls, ts).where(F.col(value).isNotNull()), t, keys)
             .where(F.col(value) >= F.col("_target"))
             .groupBy(*keys)
             .agg(F.min(F.struct(F.col(ts).alias("t"), (-F.col(value)).alias("nv"))).alias("_first")))
-    return (t.join(hits, list(keys), "left")
+    return (join_series(t, hits, keys, "left")
             .select(*keys, F.col("_target").alias(target), F.col("_first.t").alias("first_reached_ts"),
                     (-F.col("_first.nv")).alias("value_at")))
 

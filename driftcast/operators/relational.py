@@ -64,7 +64,7 @@ def ordinal_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     firsts = numbered.groupBy(*keys).agg(F.min("_g").alias("_g0")).select(
         *[F.col(k).alias(f"_first_{i}") for i, k in enumerate(keys)], "_g0")
     cond = [F.col(k).eqNullSafe(F.col(f"_first_{i}")) for i, k in enumerate(keys)]
-    joined = numbered.join(firsts, cond, "inner")
+    joined = numbered.join(firsts, cond or F.lit(True), "inner")
     return joined.select(*df.columns, (F.col("_g") - F.col("_g0")).cast("bigint").alias(name))
 
 

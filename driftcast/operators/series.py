@@ -25,6 +25,11 @@ from driftcast.operators.sequential import lookback_window
 Keys = Sequence[str]
 
 
+def join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join per-series tables on their keys. Without keys there is one series, and ``right`` is its one row."""
+    return left.join(right, list(keys), how) if keys else left.join(right, F.lit(True), how)
+
+
 def _ts_literal(value) -> Column:
     if isinstance(value, Column):
         return value
@@ -65,7 +70,7 @@ def filter_trailing(df: DataFrame, days: int = 60, keys: Keys = ("series_id",),
         rows, on = rows.withColumn("_all", F.lit(0)), ["_all"]
     last = rows.groupBy(*on).agg(F.max(ts).alias("_last_ts"))
     cut = F.col("_last_ts") - F.make_dt_interval(F.lit(days))
-    return rows.join(last, on, "inner").where(F.col(ts) >= cut).select(*df.columns)
+    return join_series(rows, last, on).where(F.col(ts) >= cut).select(*df.columns)
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str] = ("ts", "value"), how: str = "any") -> DataFrame:

@@ -52,25 +52,31 @@ def scan_with_dates(spark: SparkSession, base: str, date_cols: Sequence[str] = (
     return df.withColumns({c: F.to_date(c) for c in date_cols})
 
 
-def export_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row as one tab-separated text line: integers in decimal, timestamps as dates, text as
-    is, NULL as an empty field, no quoting."""
+def export_lines(df: DataFrame, columns: Sequence[str], date_format: str = "yyyy-MM-dd",
+                 float_format: str | None = None) -> DataFrame:
+    """Each row as one tab-separated text line: integers in decimal, timestamps in ``date_format``, fractions
+    in ``float_format`` (such as ``%.2f``; as they are when None), text as is, NULL as an empty field, no
+    quoting."""
     types = dict(df.dtypes)
     fields = []
     for c in columns:
         if types[c].startswith("timestamp"):
-            v = F.date_format(c, "yyyy-MM-dd")
+            v = F.date_format(c, date_format)
+        elif float_format and types[c] in ("double", "float"):
+            v = F.when(F.col(c).isNotNull(), F.format_string(float_format, c))
         else:
             v = F.col(c).cast("string")
         fields.append(F.coalesce(v, F.lit("")))
     return df.select(F.concat_ws("\t", *fields).alias("line"))
 
 
-def write_tsv_export(df: DataFrame, columns: Sequence[str], path: str) -> None:
+def write_tsv_export(df: DataFrame, columns: Sequence[str], path: str, date_format: str = "yyyy-MM-dd",
+                     float_format: str | None = None) -> None:
     """Write a folder of UTF-8 text files, each starting with the header line of column names."""
-    lines = export_lines(df, columns).withColumnRenamed("line", "\t".join(columns))
+    lines = export_lines(df, columns, date_format, float_format).withColumnRenamed("line", "\t".join(columns))
     (lines.write.mode("errorifexists")
      .option("header", True).option("sep", "\u0001").option("quote", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escapeQuotes", False).option("nullValue", "").option("emptyValue", "")
      .option("lineSep", "\n").option("encoding", "UTF-8")
      .csv(path))

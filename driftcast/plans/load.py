@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from driftcast.operators.relational import stamp_rows
 from driftcast.sources import files, sinks
 
-LOADED_COLUMNS = ["poll_id", "updated", "series_id", "ts", "value", "origin", "source_file", "source_line"]
-
 
 def _already_done(spark: SparkSession, *paths_and_cols: tuple[str, str, str]) -> DataFrame | None:
     done = None
@@ -25,7 +23,7 @@ def _already_done(spark: SparkSession, *paths_and_cols: tuple[str, str, str]) ->
         df = sinks.read_if_exists(spark, path)
         if df is None:
             continue
-        keys = df.select(F.col(fcol).alias("file_name"), F.col(lcol).alias("line_no"))
+        keys = df.where(F.col(fcol).isNotNull()).select(F.col(fcol).alias("file_name"), F.col(lcol).alias("line_no"))
         done = keys if done is None else done.unionByName(keys)
     return done
 
@@ -49,11 +47,11 @@ def run_load_history_files(spark: SparkSession, root: str, snapshots_path: str,
     last = sinks.max_id(spark, snapshots_path, "poll_id")
     rows = stamp_rows(good, [F.col("file_name").asc(), F.col("line_no").asc()], last, F.lit(run_time),
                       "poll_id", "updated")
-    rows = rows.select("poll_id", "updated", "series_id", "ts", "value", F.lit("archive").alias("origin"),
-                       F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"))
-    sinks.append_table(rows, snapshots_path)
+    rows = rows.withColumns({"origin": F.lit("archive"), "source_file": F.col("file_name"),
+                             "source_line": F.col("line_no")})
+    sinks.append_table(sinks.as_snapshots(rows), snapshots_path)
     sinks.append_table(checked.where(F.col("reason").isNotNull())
                        .select("file_name", "line_no", "line", "reason"), quarantine_path)
-    stored = spark.read.parquet(snapshots_path)
+    stored = spark.read.parquet(snapshots_path).where(F.col("source_file").isNotNull())
     return stored.select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no"),
                          "series_id", "ts", "value")

@@ -241,12 +241,12 @@ def registry_vs_count(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_names(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct entry names per series over the registry and all feeds.
 
-    Mergeable HLL sketches (exact while small): one sketch per series and source, unioned. The
+    Mergeable HLL sketches (exact while small; names get a prefix, as sketches skip empty text): one sketch per series and source, unioned. The
     sketches could be stored per day and unioned for any period without rescanning the feeds.
     """
     stored = registry(spark, base).select("series_id", "name")
     fresh = feed_entries(feeds(spark, base)).select("series_id", "name")
-    sketches = [df.where(F.col("name").isNotNull()).groupBy(*KEYS).agg(F.hll_sketch_agg("name", lg_k).alias("s"))
+    sketches = [df.where(F.col("name").isNotNull()).groupBy(*KEYS).agg(F.hll_sketch_agg(F.concat(F.lit("n"), "name"), lg_k).alias("s"))
                 for df in (stored, fresh)]
     both = sketches[0].unionByName(sketches[1]).groupBy(*KEYS).agg(F.hll_union_agg("s", True).alias("s"))
     return both.select(*KEYS, F.hll_sketch_estimate("s").cast("double").alias("est_names"))

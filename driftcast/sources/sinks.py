@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftcast.sources.tables import STORED_TABLES, table_path
+from driftcast.sources.tables import SNAPSHOTS_SCHEMA, STORED_TABLES, table_path
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -29,7 +29,7 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def max_id(spark: SparkSession, path: str, column: str) -> int:
     """Largest ``column`` value stored at ``path``; 0 for a missing or empty table.
 
-    One scalar aggregate; parquet statistics let it skip most of the data.
+    One scalar aggregate over the id column alone.
     """
     df = read_if_exists(spark, path)
     if df is None:
@@ -38,6 +38,13 @@ def max_id(spark: SparkSession, path: str, column: str) -> int:
     return int(value) if value is not None else 0
 
 
+def as_snapshots(rows: DataFrame) -> DataFrame:
+    """``rows`` with exactly the columns of the snapshots table; those that are missing are NULL."""
+    fields = [f.split() for f in SNAPSHOTS_SCHEMA.split(", ")]
+    return rows.select(*[(F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+                         for name, kind in fields])
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to the table at ``path``, creating it if absent; existing files stay as they are."""
     df.write.mode("append").parquet(path)
@@ -46,25 +53,40 @@ def append_table(df: DataFrame, path: str) -> None:
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace the contents of the table at ``path`` with ``df``.
 
-    ``df`` is written to a staging folder first; only when that succeeded is the table
-    overwritten from the staged copy. If the final copy fails, the staged folder still holds the
-    complete new contents and is left in place.
+    ``df`` is written to a folder next to the table first. Then the folders are swapped by renaming, so
+    readers find either the complete old or the complete new contents; if the second rename fails, the
+    first is undone. The old contents stay beside the table as ``<path>.previous-<id>``, for the operator
+    to restore or remove.
     """
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    _remove_own_folder(spark, staging)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the same run (the staging copy)."""
+    run = uuid.uuid4().hex[:12]
+    staged, previous = f"{path.rstrip('/')}.staging-{run}", f"{path.rstrip('/')}.previous-{run}"
+    df.write.mode("errorifexists").parquet(staged)
+    had_table = _exists(spark, path)
+    if had_table:
+        _rename(spark, path, previous)
     try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(conf).delete(p, True)
+        _rename(spark, staged, path)
     except Exception:
-        pass
+        if had_table:
+            _rename(spark, previous, path)
+        raise
+    spark.catalog.refreshByPath(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    system, at = _file_system(spark, path)
+    return system.exists(at)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    system, at = _file_system(spark, source)
+    if not system.rename(at, _file_system(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 10_000,

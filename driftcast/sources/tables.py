@@ -28,8 +28,10 @@ def scan_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
 
 
 # Stored tables written by the jobs: the snapshot history, the first-seen registry and the
-# predictions log, each with a surrogate id and a write time.
-SNAPSHOTS_SCHEMA = "poll_id BIGINT, updated TIMESTAMP_NTZ, series_id BIGINT, ts TIMESTAMP_NTZ, value BIGINT, origin STRING"
+# predictions log, each with a surrogate id and a write time. A snapshot remembers the page or the
+# line of an exported file that it was read from.
+SNAPSHOTS_SCHEMA = ("poll_id BIGINT, updated TIMESTAMP_NTZ, series_id BIGINT, ts TIMESTAMP_NTZ, value BIGINT, origin STRING, "
+                    "page_id BIGINT, source_file STRING, source_line BIGINT")
 REGISTRY_SCHEMA = "entry_id BIGINT, updated TIMESTAMP_NTZ, series_id BIGINT, name STRING, published TIMESTAMP_NTZ"
 PREDICTIONS_SCHEMA = ("prediction_id BIGINT, updated TIMESTAMP_NTZ, series_id BIGINT, predicted_ts TIMESTAMP_NTZ, "
                       "status STRING")

@@ -71,7 +71,7 @@ def run_snapshot_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
         rows = stamp_rows(snapshot_rows(batch), [F.col("page_id").asc()], last, F.lit(run_time),
                           "poll_id", "updated")
         (rows.select("poll_id", "updated", "series_id", "ts", "value", F.lit("poll").alias("origin"), "page_id")
-         .write.mode("overwrite").parquet(f"{snapshots_path}/{BATCH}={batch_id}"))
+         .transform(sinks.as_snapshots).write.mode("overwrite").parquet(f"{snapshots_path}/{BATCH}={batch_id}"))
 
     return _run(_source(spark, source_dir, schema, max_files), handle, checkpoint, max_files)
 
@@ -126,11 +126,10 @@ def run_forecast_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         day_partials(batch, start).write.mode("overwrite").parquet(f"{state_path}/{BATCH}={batch_id}")
-        mine = spark.read.parquet(f"{state_path}/{BATCH}={batch_id}")
-        touched = mine.select("series_id").distinct()
+        touched = batch.select("series_id").distinct()
         history = spark.read.parquet(state_path).where(F.col(BATCH) <= batch_id).join(touched, "series_id", "left_semi")
         inputs = fc.inputs_from_daily(merge_day_partials(history), window, ["series_id"])
-        targets = tracked.join(batch.select("series_id").distinct(), "series_id", "left_semi")
+        targets = tracked.join(touched, "series_id", "left_semi")
         pred = fc.predict_target_time(inputs, targets, ["series_id"], "target", days, tolerance)
         pred.write.mode("overwrite").parquet(f"{predictions_path}/{BATCH}={batch_id}")
 

@@ -27,6 +27,7 @@ def build_session(app_name: str = "driftcast", master: str | None = None,
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))

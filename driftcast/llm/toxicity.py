@@ -130,10 +130,12 @@ def train_evidence(texts: list[list[str]], toxic: np.ndarray, shared: Order) ->
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classes' evidence (None if only one class is known) and the curve to a probability."""
+    """The classes' evidence (None if only one class is known) the curve to a probability, and the
+    share of toxic labels, which is the score of a text without words."""
     evidence: Evidence | None
     slope: float
     offset: float
+    share: float
 
     def scores(self, texts: Iterable[str | None], known: dict[str, float]) -> list[float]:
         """Score of every text; ``known`` keeps the ratios of words already met."""
@@ -143,7 +145,8 @@ class ToxicityModel:
         mean = np.array([sum(map(known.get, d)) / len(d) if d else 0.0 for d in docs])
         if len(known) > CACHED_WORDS:
             known.clear()
-        return (1 / (1 + np.exp(-np.clip(self.slope * mean + self.offset, -500, 500)))).tolist()
+        curve = 1 / (1 + np.exp(-np.clip(self.slope * mean + self.offset, -500, 500)))
+        return [p if d else self.share for p, d in zip(curve.tolist(), docs)]
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -165,7 +168,8 @@ def fit_model(texts: list[list[str]], toxic: np.ndarray, weight: np.ndarray, sha
     """Fit the curve on folds scored by models of the other folds, then train on all. With labels of one class
     only there is nothing to compare, and every text gets that class."""
     if len(set(toxic.tolist())) < 2:
-        return ToxicityModel(None, 0.0, 1.0 if len(toxic) and toxic[0] == 1 else -1.0)
+        known = float(len(toxic) > 0 and toxic[0] == 1)
+        return ToxicityModel(None, 0.0, 2 * known - 1, known)
     fold = np.zeros(len(texts), int)
     for label in (0, 1):
         rows = np.flatnonzero(toxic == label)
@@ -178,7 +182,8 @@ def fit_model(texts: list[list[str]], toxic: np.ndarray, weight: np.ndarray, sha
         vocabulary = list({w for i in rest for w in texts[i]})
         ratio = dict(zip(vocabulary, evidence.of(vocabulary).tolist()))
         x[rest] = [sum(map(ratio.get, texts[i])) / len(texts[i]) for i in rest]
-    return ToxicityModel(train_evidence(texts, toxic, shared), *fit_curve(x, toxic.astype(float), weight))
+    curve = fit_curve(x, toxic.astype(float), weight)
+    return ToxicityModel(train_evidence(texts, toxic, shared), *curve, float(np.average(toxic, weights=weight)))
 
 
 def shared_counts(docs: DataFrame, text_col: str = "text") -> Order:
@@ -209,8 +214,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, exclude=None, label_col:
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
-    """Score in [0, 1] of every whole text. A NULL text or one without letters gets the score of a
-    text that speaks for neither class."""
+    """Score in [0, 1] of every whole text. A NULL text or one without letters gets the share
+    of toxic labels as its score."""
     shipped = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -6,7 +6,8 @@ written out; but no link between two classes may be missed.
 
 1. *Equal sets* are one class from the start. From here on a set stands for all its texts.
 2. *Lonely shingles.* A set with too many shingles that occur in no other set cannot link with anything.
-   A quarter of the shingles, chosen by hash, suffices to rule out most sets; only the rest go on.
+   A quarter of the shingles, chosen by hash, suffices to rule out most sets. Those left are held against
+   each other with a second quarter; only what passes again goes on.
 3. *Small sets.* Sets of sizes n and m link exactly if they share some subset of c(n, m) shingles. A small
    set lists its subsets of these few sizes. All sets under one subset link with the smallest of them, if
    with any, so a group of k sets costs k links and no verification.
@@ -38,6 +39,7 @@ from xxhash import xxh3_64_intdigest
 
 SAMPLE_BITS = 2
 MOST_SUBSETS = 2_000
+MOST_KEYS = 100_000  # rows of some 80 bytes: as much as Spark broadcasts by default
 SUBSET_SALT = 0x9E3779B97F4A7C15
 WORD = (1 << 64) - 1
 
@@ -104,28 +106,46 @@ def text_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFra
                        describe(text).alias("s")).select("doc_id", "text_key", "s.*")
 
 
-def possible_sets(described: DataFrame, percent: int) -> DataFrame:
-    """(set_id, n, text_key) of the sets that may have a partner."""
-    each = described.where("n > 0").select("set_id", F.explode("sample").alias("h"))
+def lonely_counts(each: DataFrame) -> DataFrame:
+    """(set_id, lonely): how many shingles of each set no other set has, from rows of (set_id, h)."""
     lists = each.groupBy("h").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
-    lonely = lists.where("set_id = other").groupBy("set_id").agg(F.count("*").alias("lonely"))
+    return lists.where("set_id = other").groupBy("set_id").agg(F.count("*").alias("lonely"))
+
+
+def possible_sets(described: DataFrame, sampled: DataFrame, percent: int) -> DataFrame:
+    """(set_id, n, text_key, lonely) of the sets that may have a partner."""
+    lonely = lonely_counts(sampled.where("n > 0").select("set_id", F.explode("sample").alias("h")))
     sets = (described.where("n > 0").groupBy("set_id")
             .agg(F.first("n").alias("n"), F.min("text_key").alias("text_key")))
-    rest = F.coalesce("lonely", F.lit(0))
-    return reliable_checkpoint(sets.join(lonely, "set_id", "left").where(100 * rest <= (100 - percent) * F.col("n"))
-                               .select("set_id", "n", "text_key"))
+    return reliable_checkpoint(sets.join(lonely, "set_id", "left")
+                               .withColumn("lonely", F.coalesce("lonely", F.lit(0)))
+                               .where(100 * F.col("lonely") <= (100 - percent) * F.col("n")))
+
+
+def still_possible_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """The possible sets that also pass with a second part of their shingles, held against each other only.
+
+    Sets that were ruled out link with nothing, so what a set shares with them alone is lonely too. This
+    drops texts that have a common passage but no near copy.
+    """
+    second = F.filter("shingles", lambda h: h.bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1)) == 1)
+    more = lonely_counts(sets.select("set_id", F.explode(second).alias("h"))).withColumnRenamed("lonely", "more")
+    lonely = F.col("lonely") + F.coalesce("more", F.lit(0))
+    out = reliable_checkpoint(sets.select("set_id", "n", "lonely").join(more, "set_id", "left")
+                              .where(100 * lonely > (100 - percent) * F.col("n")).select("set_id"))
+    return reliable_checkpoint(sets.drop("lonely").join(small_side(out, MOST_KEYS), "set_id", "left_anti"))
 
 
 def set_shingles(docs: DataFrame, wanted: DataFrame, size: int, text_col: str) -> DataFrame:
-    """(set_id, n, shingles) of the wanted sets, read again from one text of each."""
+    """(set_id, n, lonely, shingles) of the wanted sets, read again from one text of each."""
     @F.pandas_udf("array<long>")
     def all_shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([_signed(shingles(t, size)) for t in texts])
 
     texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    one = (texts.join(small_side(wanted.select("text_key", "set_id", "n")), "text_key")
-           .groupBy("set_id", "n").agg(F.first("text").alias("text")))
-    return reliable_checkpoint(one.select("set_id", "n", all_shingles("text").alias("shingles")))
+    one = (texts.join(small_side(wanted, MOST_KEYS), "text_key")
+           .groupBy("set_id", "n", "lonely").agg(F.first("text").alias("text")))
+    return reliable_checkpoint(one.select("set_id", "n", "lonely", all_shingles("text").alias("shingles")))
 
 
 def mean_list_length(sets: DataFrame) -> float:
@@ -208,8 +228,10 @@ def large_links(sets: DataFrame, percent: int) -> DataFrame:
 
 def text_classes(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """Each document's set (see :func:`text_sets`), and (set_id, label) with one label per class of sets."""
-    described = reliable_checkpoint(text_sets(docs, size, id_col, text_col))
-    sets = set_shingles(docs, possible_sets(described, percent), size, text_col)
+    sampled = text_sets(docs, size, id_col, text_col)
+    described = reliable_checkpoint(sampled.drop("sample"))
+    possible = possible_sets(described, sampled, percent)
+    sets = still_possible_sets(set_shingles(docs, possible, size, text_col), percent)
     boundary = size_boundary(mean_list_length(sets), percent)
     links = small_links(sets.where(F.col("n") <= boundary), percent).union(
         large_links(sets.where(F.col("n") >= min(partner_sizes(boundary + 1, percent))), percent))
@@ -228,7 +250,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     """
     described, label = text_classes(docs, size, percent, id_col, text_col)
     least = described.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
-    named = least.join(small_side(label), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    named = least.join(small_side(label, MOST_KEYS), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     linked = named.groupBy("label").agg(F.min("least").alias("component_id"))
     component = named.join(linked, "label").select("set_id", "component_id")
     return (described.join(component, "set_id", "left")
@@ -241,7 +263,7 @@ def one_per_class(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     """The documents with all their columns, but only one of each class of linked texts: the one with the
     smallest id (NULL last). If that row is repeated, one copy stays. Texts without words all stay."""
     described, label = text_classes(docs, size, percent, id_col, text_col)
-    placed = (described.where("n > 0").join(small_side(label), "set_id", "left")
+    placed = (described.where("n > 0").join(small_side(label, MOST_KEYS), "set_id", "left")
               .withColumn("label", F.coalesce("label", "set_id")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     groups = (placed.groupBy("label").agg(F.min(order).alias("first"), F.count("*").alias("k")).where("k > 1"))
@@ -249,7 +271,7 @@ def one_per_class(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
              .select("text_key", "label", "first"))
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"),
                       F.xxhash64(text_col).alias("text_key"))
-    judged = row.join(small_side(reliable_checkpoint(texts)), "text_key", "left")
+    judged = row.join(small_side(reliable_checkpoint(texts), MOST_KEYS), "text_key", "left")
     chosen = F.col("id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
     alone = judged.where("label is null").select("row.*")
     return alone.unionByName(judged.where(chosen).groupBy("label").agg(F.first("row").alias("row")).select("row.*"))

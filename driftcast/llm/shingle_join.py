@@ -114,7 +114,9 @@ def lonely_counts(each: DataFrame) -> DataFrame:
 
 def possible_sets(described: DataFrame, sampled: DataFrame, percent: int) -> DataFrame:
     """(set_id, n, text_key, lonely) of the sets that may have a partner."""
-    lonely = lonely_counts(sampled.where("n > 0").select("set_id", F.explode("sample").alias("h")))
+    # With explode(), Spark would filter out empty samples first, and describe every text twice for it.
+    each = sampled.select("set_id", F.explode_outer("sample").alias("h")).where("h is not null")
+    lonely = lonely_counts(each)
     sets = (described.where("n > 0").groupBy("set_id")
             .agg(F.first("n").alias("n"), F.min("text_key").alias("text_key")))
     return reliable_checkpoint(sets.join(lonely, "set_id", "left")

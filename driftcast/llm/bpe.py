@@ -29,8 +29,8 @@ from tokenizers import Tokenizer
 
 from driftcast.llm.words import slices
 
-CACHED_WORDS = 400_000
-TREE_CELLS = 1 << 20
+CACHED_WORDS = 200_000
+TREE_CELLS = 1 << 18
 SHORT_WORD = 64
 NO_PAIR = np.iinfo(np.int64).max
 # Blocks whose letters, digits and spaces are the same in all current Unicode versions: Latin, Greek,

@@ -12,7 +12,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 SPACES = " \t\n\v\f\r"
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)

@@ -16,7 +16,7 @@ from driftcast.functions.text import feed_time, parse_feed, strip_marker
 from driftcast.operators import relational as rel
 from driftcast.plans.forecast import KEYS, polls, tracked
 from driftcast.operators import series as sr
-from driftcast.session import new_work_dir
+from driftcast.session import new_work_dir, reliable_checkpoint
 from driftcast.sources import sinks
 from driftcast.sources.tables import read_table
 
@@ -24,6 +24,8 @@ FEED_STATUS_NULL = "null"
 FEED_STATUS_NOT_RSS = "not_rss"
 FEED_STATUS_OK = "ok"
 
+MOST_BROADCAST_NAMES = 100_000  # rows of a number and a short name
+
 
 def feeds(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "feed_pulls")
@@ -139,11 +141,16 @@ def first_sightings(feed_df: DataFrame) -> DataFrame:
 def new_registry_rows(stored: DataFrame, feed_df: DataFrame) -> DataFrame:
     """Feed entries whose name the stored registry does not have yet, one per series and name.
 
-    An anti-join on ``(series_id, name)`` (NULL names equal) against the stored names: the same
-    rows the merge marks as ``feed``, without re-aggregating the stored registry.
+    NULL names are equal. The stored names are first reduced to those in the feeds; while the feeds have
+    few names, these are broadcast, and the stored registry is read without being shuffled.
     """
+    fresh = reliable_checkpoint(first_sightings(feed_df))
     known = stored.select(F.col("series_id").alias("_s"), F.col("name").alias("_n"))
-    fresh = first_sightings(feed_df)
+    names = fresh.select("series_id", "name")
+    if names.limit(MOST_BROADCAST_NAMES + 1).count() <= MOST_BROADCAST_NAMES:
+        same = (known["_s"] == names["series_id"]) & known["_n"].eqNullSafe(names["name"])
+        known = known.join(F.broadcast(names), same, "left_semi")
+    known = known.distinct()
     cond = (fresh["series_id"] == known["_s"]) & fresh["name"].eqNullSafe(known["_n"])
     return fresh.join(known, cond, "left_anti").withColumn("source", F.lit("feed"))
 

@@ -83,6 +83,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return system.exists(at)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` came to its end (Spark's marker file is there)."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     system, at = _file_system(spark, source)
     if not system.rename(at, _file_system(spark, target)[1]):

@@ -158,18 +158,20 @@ def run_upsert_stream(spark: SparkSession, source_dir: str, schema: T.StructType
 
     The table is partitioned by observation month. A batch rewrites only the months it touches:
     the merged months are staged first, then swapped in with a dynamic partition overwrite, so
-    the rest of the table is never rewritten. Applying a batch twice gives the same table.
+    the rest of the table is never rewritten. Applying a batch twice gives the same table: if a run
+    stopped during the swap, the table may lack months, so the replay swaps in what was staged. That
+    lies below ``checkpoint``, since batch numbers mean nothing without it.
     """
     keys, order = list(keys), list(order)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.where(F.col("ts").isNotNull()).withColumn("month", F.trunc("ts", "month"))
-        months = incoming.select("month").distinct()
-        current = sinks.read_if_exists(spark, table_path)
-        touched = None if current is None else current.join(months, "month", "left_semi")
-        merged = merge_upserts(touched, incoming, keys + ["month"], order)
-        staged = f"{table_path.rstrip('/')}-staging/{BATCH}={batch_id}"
-        merged.write.mode("overwrite").parquet(staged)
+        staged = f"{checkpoint.rstrip('/')}/staged/{BATCH}={batch_id}"
+        if not sinks.is_complete(spark, staged):
+            incoming = batch.where(F.col("ts").isNotNull()).withColumn("month", F.trunc("ts", "month"))
+            months = incoming.select("month").distinct()
+            current = sinks.read_if_exists(spark, table_path)
+            touched = None if current is None else current.join(months, "month", "left_semi")
+            merge_upserts(touched, incoming, keys + ["month"], order).write.mode("overwrite").parquet(staged)
         (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(table_path))
 

@@ -13,6 +13,7 @@ from driftcast.plans.history import write_tsv_export
 from driftcast.plans.ingest import append_page_snapshots
 from driftcast.plans.load import run_load_history_files
 from driftcast.sources import files, sinks
+from driftcast.streaming import jobs
 
 
 def test_comment_ends_the_count(spark):
@@ -76,3 +77,21 @@ def test_lines_are_numbered_across_file_splits_and_share_the_snapshots_table(spa
     assert loaded.count() == 504 and spark.read.parquet(store).count() == 505
     assert {r["ts"] for r in loaded.where("line_no > 503").collect()} == {
         dt.datetime(2017, 2, 3, 4, 5, 6), dt.datetime(2017, 2, 3, 4, 5), dt.datetime(2017, 2, 3, 4, 5, 6, 500000)}
+
+
+def test_upsert_stopped_during_the_swap_is_completed(spark, tmp_path):
+    source, table, progress = (str(tmp_path / name) for name in ("source", "table", "progress"))
+    schema = "poll_id long, series_id long, ts timestamp_ntz, value long, updated timestamp_ntz"
+
+    def row(number, value):
+        return number, 1, dt.datetime(2020, 1, number), value, dt.datetime(2020, 2, number)
+
+    # As after a stop: the merged month is staged, the table lost it, and the batch is not committed.
+    month = F.lit(dt.date(2020, 1, 1)).alias("month")
+    staged = spark.createDataFrame([row(1, 10), row(2, 20)], schema).select("*", month)
+    staged.write.parquet(f"{progress}/staged/batch_id=0")
+    arriving = spark.createDataFrame([row(2, 20)], schema)
+    arriving.write.parquet(source)
+    for _ in range(2):
+        jobs.run_upsert_stream(spark, source, arriving.schema, table, progress)
+    assert sorted(r["value"] for r in spark.read.parquet(table).collect()) == [10, 20]

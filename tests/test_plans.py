@@ -47,3 +47,10 @@ def test_backtest_reads_history_once(spark, small):
 def test_positional_windows_are_not_per_series(spark, small):
     plan = _plan(forecast.lag_difference(spark, small))
     assert "Exchange hashpartitioning(series_id" not in plan
+
+
+def test_few_new_names_leave_the_registry_unshuffled(spark, small):
+    fresh = registry.new_registry_rows(registry.registry(spark, small), registry.feeds(spark, small))
+    plan = _plan(fresh)
+    reduced = re.search(r"BroadcastHashJoin [^\n]*LeftSemi[^\n]*\n(.*?)FileScan parquet [^\n]*registry_entries", plan, re.S)
+    assert reduced and "Exchange hashpartitioning" not in reduced.group(1)

@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 
 from driftcast.session import new_work_dir
-from driftcast.sources import sinks
+from driftcast.sources import files, sinks
 from driftcast.sources.tables import STORED_TABLES, read_jdbc
 
 
@@ -33,3 +33,16 @@ def test_jdbc_round_trip(spark):
     total = read_jdbc(spark, url, query="SELECT COUNT(*) AS N FROM SNAPSHOTS",
                       properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"}).first()[0]
     assert total == 40
+
+
+def test_scan_csv_reads_other_folders(spark, tmp_path):
+    for name, value in (("incoming/a.csv", "1"), ("incoming/b.txt", "2"), ("old/2017/c.csv", "3")):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"day,n\n2017-01-02,{value}\nsoon,\n")
+    for root, folder, name, value in ((f"{tmp_path}", "incoming", "incoming/a.csv", "1"),
+                                      (f"file:{tmp_path}", "incoming/*", "incoming/a.csv", "1"),
+                                      (f"file://{tmp_path}", "old/*/*.csv", "old/2017/c.csv", "3")):
+        rows, failures = files.scan_csv(spark, root, ",", ["day"], "yyyy-MM-dd", ".csv", ["day", "n"], folder)
+        assert sorted(map(tuple, rows.collect()), key=str) == sorted(
+            [(name, dt.datetime(2017, 1, 2), value), (name, None, None)], key=str)
+        assert failures.first()["day"] == 1

@@ -2,7 +2,7 @@
 
 Stages, in order: drop documents that the quality classifier rejects, keep one document of each group
 of near copies, take secrets out of the texts, mix the sources to their target weights, and encode the
-result. Each stage is written as Parquet and read again by the next one, so a lost executor or a
+result, with the text decoded again beside the token ids. Each stage is written as Parquet and read again by the next one, so a lost executor or a
 stopped run costs at most one stage.
 """
 
@@ -43,8 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids."""
-    return bpe.encode_documents(docs, vocabulary(spark))
+    """Documents with their token ids and the text decoded from these."""
+    definition = vocabulary(spark)
+    return bpe.decode_documents(bpe.encode_documents(docs, definition), definition)
 
 
 STAGES = [

@@ -284,3 +284,34 @@ def encode_documents(docs: DataFrame, definition: str, text_col: str = "text", d
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in names]
     row = docs.select(F.struct(*kept).alias("row"), encode(F.col(text_col)).alias("new"))
     return row.select("row.*", "new.*")
+
+
+def token_texts(definition: str) -> dict[int, bytes]:
+    """What each token id stands for in UTF-8; a token that ends a word is followed by a space."""
+    spec = json.loads(definition)
+    suffix, byte_of = spec["model"]["end_of_word_suffix"] or "", {c: b for b, c in enumerate(byte_letters())}
+    texts = {}
+    for token, i in spec["model"]["vocab"].items():
+        ends = bool(suffix) and token.endswith(suffix)
+        letters = token[:-len(suffix)] if ends else token
+        texts[i] = bytes(map(byte_of.__getitem__, letters)) + b" " * ends
+    return texts | {t["id"]: t["content"].encode("utf-8") + b" " for t in spec["added_tokens"]}
+
+
+def decode_documents(docs: DataFrame, definition: str, ids_col: str = "token_ids",
+                     text_col: str = "decoded_text") -> DataFrame:
+    """Add the text that the token ids of every row stand for; NULL for NULL, '' for no tokens.
+
+    Words are separated by one space: upper case and the spacing of the original are not in the ids. Encoding
+    the decoded text gives the same ids again.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast(token_texts(definition))
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        text_of = shipped.value.__getitem__
+        for batch in batches:
+            yield pd.Series([None if ids is None else b"".join(map(text_of, np.frombuffer(ids, "<u4").tolist()))
+                             .removesuffix(b" ").decode("utf-8", "replace") for ids in batch], dtype=object)
+
+    return docs.withColumn(text_col, decode(F.col(ids_col)))

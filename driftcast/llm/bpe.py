@@ -259,45 +259,62 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode_documents(docs: DataFrame, definition: str, text_col: str = "text", digests: bool = False) -> DataFrame:
+def token_texts(definition: str) -> dict[int, bytes]:
+    """What each token id stands for in UTF-8; a token that ends a word is followed by a space."""
+    spec = json.loads(definition)
+    suffix, byte_of = spec["model"]["end_of_word_suffix"] or "", {c: b for b, c in enumerate(byte_letters())}
+    texts = {}
+    for token, i in spec["model"]["vocab"].items():
+        ends = bool(suffix) and token.endswith(suffix)
+        letters = token[:-len(suffix)] if ends else token
+        texts[i] = bytes(map(byte_of.__getitem__, letters)) + b" " * ends
+    return texts | {t["id"]: t["content"].encode("utf-8") + b" " for t in spec["added_tokens"]}
+
+
+def readable(ids: bytes, text_of: dict[int, bytes]) -> str:
+    """The text of token ids, words separated by one space; ``text_of`` comes from ``token_texts``."""
+    tokens = map(text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())
+    return b"".join(tokens).removesuffix(b" ").decode("utf-8", "replace")
+
+
+def encode_documents(docs: DataFrame, definition: str, text_col: str = "text", digests: bool = False,
+                     decoded_col: str | None = None) -> DataFrame:
     """Add what the tokenizer makes of every whole text.
 
-    Plain: ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``. With ``digests``:
-    ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of the text decoded again, so that neither ids nor
-    texts leave the task. A NULL or empty text has no tokens and decodes to an empty text. All rows and
-    columns stay; an input column with the name of a new one is replaced.
+    Plain: ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``; with ``decoded_col`` also
+    the text decoded from the ids under that name, as :func:`decode_documents` gives it but in the same pass,
+    so that a task needs one Python process and not two. With ``digests``: ``n_tokens``, ``ids_sha256`` and
+    ``decoded_sha256`` of the text decoded again, so that neither ids nor texts leave the task. A NULL or
+    empty text has no tokens and decodes to an empty text. All rows and columns stay; an input column with
+    the name of a new one is replaced.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
-    names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["n_tokens", "token_ids"]
+    if digests:
+        schema = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+    else:
+        schema = {"n_tokens": "long", "token_ids": "binary"} | ({decoded_col: "string"} if decoded_col else {})
+    names = list(schema)
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string" if digests
-                  else "n_tokens long, token_ids binary")
+    @F.pandas_udf(", ".join(f"`{name}` {kind}" for name, kind in schema.items()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer, known = BpeTokenizer(shipped.value), {}
+        text_of = token_texts(shipped.value) if decoded_col else {}
+
+        def described(ids: bytes) -> tuple:
+            if digests:
+                text = tokenizer.decode(ids).encode("utf-8")
+                return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()
+            return (len(ids) // 4, ids, readable(ids, text_of)) if decoded_col else (len(ids) // 4, ids)
+
         for batch in batches:
-            ids = [i for part in slices(batch) for i in tokenizer.encode(part, known)]
-            rows = [(len(i) // 4, hashlib.sha256(i).hexdigest(),
-                     hashlib.sha256(tokenizer.decode(i).encode("utf-8")).hexdigest()) if digests else (len(i) // 4, i)
-                    for i in ids]
-            yield pd.DataFrame(rows, columns=names)
+            for part in slices(batch):
+                yield pd.DataFrame([described(ids) for ids in tokenizer.encode(part, known)], columns=names)
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in names]
     row = docs.select(F.struct(*kept).alias("row"), encode(F.col(text_col)).alias("new"))
     return row.select("row.*", "new.*")
 
 
-def token_texts(definition: str) -> dict[int, bytes]:
-    """What each token id stands for in UTF-8; a token that ends a word is followed by a space."""
-    spec = json.loads(definition)
-    suffix, byte_of = spec["model"]["end_of_word_suffix"] or "", {c: b for b, c in enumerate(byte_letters())}
-    texts = {}
-    for token, i in spec["model"]["vocab"].items():
-        ends = bool(suffix) and token.endswith(suffix)
-        letters = token[:-len(suffix)] if ends else token
-        texts[i] = bytes(map(byte_of.__getitem__, letters)) + b" " * ends
-    return texts | {t["id"]: t["content"].encode("utf-8") + b" " for t in spec["added_tokens"]}
-
-
 def decode_documents(docs: DataFrame, definition: str, ids_col: str = "token_ids",
                      text_col: str = "decoded_text") -> DataFrame:
     """Add the text that the token ids of every row stand for; NULL for NULL, '' for no tokens.
@@ -309,9 +326,8 @@ def decode_documents(docs: DataFrame, definition: str, ids_col: str = "token_ids
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        text_of = shipped.value.__getitem__
+        text_of = shipped.value
         for batch in batches:
-            yield pd.Series([None if ids is None else b"".join(map(text_of, np.frombuffer(ids, "<u4").tolist()))
-                             .removesuffix(b" ").decode("utf-8", "replace") for ids in batch], dtype=object)
+            yield pd.Series([None if ids is None else readable(ids, text_of) for ids in batch], dtype=object)
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))

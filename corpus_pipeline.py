@@ -2,8 +2,8 @@
 
 Stages, in order: drop documents that the quality classifier rejects, keep one document of each group
 of near copies, take secrets out of the texts, mix the sources to their target weights, and encode the
-result, with the text decoded again beside the token ids. Each stage is written as Parquet and read again by the next one, so a lost executor or a
-stopped run costs at most one stage.
+result, with the text decoded again beside the token ids. Each stage is written as Parquet and read
+again by the next one, so a lost executor or a stopped run costs at most one stage.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ from driftcast.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, learnt from all labels, does not reject."""
+    """Documents that the quality classifier, learnt from all labels, does not reject.
+
+    NULL and empty texts are scored like any other text without words, so they go when those do.
+    """
     model = quality_rank.learn_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_rank.quality_score(model, F.col("text")) >= 0.5)
 
@@ -44,8 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids and the text decoded from these."""
-    definition = vocabulary(spark)
-    return bpe.decode_documents(bpe.encode_documents(docs, definition), definition)
+    return bpe.encode_documents(docs, vocabulary(spark), decoded_col="decoded_text")
 
 
 STAGES = [

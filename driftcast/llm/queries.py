@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftcast.llm import (bpe, host_rules, inner_product, quality_rank, secret_ledger, shingle_join, toxicity,
-                           warc_bundles)
+from driftcast.llm import (bpe, host_rules, inner_product, minhash_dedup, quality_rank, secret_ledger, shingle_join,
+                           token_alignment, toxicity, warc_bundles)
 from driftcast.llm import source_mix as source_mix_operator
 from driftcast.sources.tables import read_table
 
@@ -67,6 +67,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_join.similar_documents(read_table(spark, folder, "documents"), size=4, percent=85)
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all documents under links of 80% similarity of word pairs, and which one to keep."""
+    return minhash_dedup.near_copies(read_table(spark, folder, "documents"), size=2, percent=80)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document: counts by kind, and their places."""
     found = secret_ledger.scan_documents(read_table(spark, folder, "documents"))
@@ -81,6 +86,16 @@ def vocabulary(spark: SparkSession, folder: str | None = None) -> str:
     return bpe.read_definition(spark, f"{folder or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up over every document. Their files are in the folder
+    ``tokenizers`` (by default the one TOKENIZER_DIR names)."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(f"{files}/piece_bpe_32k.model", "rb") as f:
+        model = f.read()
+    return token_alignment.align_tokenizers(read_table(spark, folder, "documents"),
+                                            bpe.read_definition(spark, f"{files}/byte_bpe_50k.json"), model)
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     encoded = bpe.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"),

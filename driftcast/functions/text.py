@@ -6,6 +6,8 @@ they run inside whole-stage code generation with no Python in the data path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,15 +36,14 @@ def html_count(html: Column, p_tag: str = _FIRST_P, count_tag: str = _STRONG_TEX
     at = F.regexp_instr(visible, F.lit(p_tag))
     tail = F.when(at > 0, F.substr(visible, at))
     text = F.regexp_replace(F.regexp_extract(tail, count_tag, 1), r"^\s+|\s+$", "")
-    return F.when(text.rlike(r"^[0-9]+$"), digits_to_bigint(text))
+    return digits_to_bigint(text)
 
 
-def digits_to_bigint(text: Column) -> Column:
-    """Digits to BIGINT, NULL when they overflow 64 bits."""
-    trimmed = F.regexp_replace(text, r"^0+(?=[0-9])", "")
-    fits = (F.length(trimmed) < 19) | (
-        (F.length(trimmed) == 19) & (trimmed <= F.lit("9223372036854775807")))
-    return F.when(fits, trimmed.cast("bigint"))
+def digits_to_bigint(text: Column, signed: bool = False) -> Column:
+    """ASCII digits to BIGINT (after a ``-`` too with ``signed``); any other text and what overflows 64
+    bits gives NULL, never an error. ``\\z`` is the very end: ``$`` also matches before a last line end."""
+    digits = F.when(text.rlike(r"\A-?[0-9]+\z" if signed else r"\A[0-9]+\z"), text)
+    return digits.try_cast("bigint")
 
 
 def strip_marker(title: Column, marker: str = TITLE_MARKER) -> Column:
@@ -84,8 +85,8 @@ def feed_time(raw: Column) -> Column:
     return utc.cast("timestamp_ntz")
 
 
-# Feed schema read by the built-in XML parser: the channel's items with title and pubDate.
-FEED_SCHEMA = "channel struct<item: array<struct<title: string, pubDate: string>>>"
+# What the built-in XML parser reads of each of the channel's items.
+ITEM_FIELDS = ("title", "pubDate")
 FEED_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 # A document whose root element is rss: optional declaration, comments and doctype first.
 _RSS_ROOT = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?((<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*<rss[\s>/]"
@@ -93,15 +94,16 @@ _RSS_ROOT = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?((<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*<rss
 _RSS_END = r"(?s)</rss\s*>\s*(<!--.*?-->\s*)*$"
 
 
-def parse_feed(xml: Column) -> Column:
-    """Items of an RSS 2.0 document as ``array<struct<title, pubDate>>``, or NULL.
+def parse_feed(xml: Column, fields: Sequence[str] = ITEM_FIELDS) -> Column:
+    """Items of an RSS 2.0 document as an array of structs with ``fields`` (texts), or NULL.
 
     NULL when the text is not a well-formed XML document whose root is ``rss`` with a
     ``channel`` child (cut-off documents and HTML error pages included); an empty array for a
     channel without items. Entities and character references are decoded and CDATA unwrapped;
     surrounding spaces are kept.
     """
-    doc = F.from_xml(xml, FEED_SCHEMA, FEED_OPTIONS)
+    items_type = f"array<struct<{', '.join(f'{f}: string' for f in fields)}>>"
+    doc = F.from_xml(xml, f"channel struct<item: {items_type}>", FEED_OPTIONS)
     ok = xml.rlike(_RSS_ROOT) & xml.rlike(_RSS_END) & doc.isNotNull() & doc["channel"].isNotNull()
-    items = F.coalesce(doc["channel"]["item"], F.array().cast("array<struct<title: string, pubDate: string>>"))
+    items = F.coalesce(doc["channel"]["item"], F.array().cast(items_type))
     return F.when(ok, items)

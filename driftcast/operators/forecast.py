@@ -81,7 +81,14 @@ def forecast_inputs(polls: DataFrame, start=DEFAULT_START, window: int = DEFAULT
 
 
 def inputs_from_daily(daily: DataFrame, window: int = DEFAULT_WINDOW, keys: Keys = ("series_id",)) -> DataFrame:
-    """Anchor and rate per series from per-day stats ``(*keys, day, mean_value, n_rows, last_row)``.
+    """Anchor and rate per series: ``inputs_for_windows`` for one window."""
+    return inputs_for_windows(daily, {"rate": window}, keys)
+
+
+def inputs_for_windows(daily: DataFrame, windows: dict[str, int], keys: Keys = ("series_id",)) -> DataFrame:
+    """Anchor and rates per series from per-day stats ``(*keys, day, mean_value, n_rows, last_row)``.
+
+    ``windows`` names a rate column for each length of the moving average.
 
     The days are filled and differenced, and a single per-series aggregate takes both the anchor
     (the last of the days' last rows) and the rate (the moving average on the last kept day). The
@@ -94,14 +101,19 @@ def inputs_from_daily(daily: DataFrame, window: int = DEFAULT_WINDOW, keys: Keys
     change = F.col("filled") - F.lag("filled").over(w)
     t = levels.withColumn("change", change).withColumn("_kept", F.coalesce(F.col("change") >= 0, F.lit(False)))
     t = t.withColumn("_idx", F.count(F.when(F.col("_kept"), F.lit(1))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    frame = Window.partitionBy(*keys).orderBy("_idx").rangeBetween(1 - window, 0)
     kept_change = F.when(F.col("_kept"), F.col("change"))
-    moving = F.when(F.count(kept_change).over(frame) == window, F.avg(kept_change).over(frame))
-    t = t.withColumn("change_avg", F.when(F.col("_kept"), moving))
+
+    def moving(window: int) -> Column:
+        frame = Window.partitionBy(*keys).orderBy("_idx").rangeBetween(1 - window, 0)
+        mean = F.when(F.count(kept_change).over(frame) == window, F.avg(kept_change).over(frame))
+        return F.when(F.col("_kept"), mean)
+
+    t = t.withColumns({f"_avg_{name}": moving(window) for name, window in windows.items()})
+    last_kept = F.when(F.col("_kept"), F.col("day"))
     out = t.groupBy(*keys).agg(F.max("last_row").alias("_a"),
-                               F.max_by("change_avg", F.when(F.col("_kept"), F.col("day"))).alias("_avg"))
+                               *[F.max_by(f"_avg_{name}", last_kept).alias(name) for name in windows])
     return out.select(*keys, F.col("_a.t").alias("last_ts"), F.col("_a.v").alias("last_value"),
-                      (F.col("_avg") / F.lit(24.0)).alias("rate"))
+                      *[(F.col(name) / F.lit(24.0)).alias(name) for name in windows])
 
 
 def projection(last_value: Column, rate: Column, step: Column) -> Column:

@@ -4,6 +4,8 @@ rankings, staleness, monthly growth, data health and lateness."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,3 +170,69 @@ def forecast_stability(spark: SparkSession, base: str, first_cutoff: str = BACKT
     return (bt.withColumn("_shift", shift).groupBy("series_id")
             .agg(F.count(F.lit(1)).alias("predicted_cutoffs"), F.avg("_shift").alias("mean_shift_hours"),
                  F.max("_shift").alias("max_shift_hours"), F.avg(F.abs("error_hours")).alias("mean_abs_error_hours")))
+
+
+def fleet_totals(poll_df: DataFrame, start: str = fc.DEFAULT_START) -> DataFrame:
+    """``ts, value``: the sum of all series' latest values at the end of every day from ``start`` on.
+
+    Each series' last value per day becomes a change against its previous one; the changes are summed by
+    day and added up, so no table of series times days is made and only one row per day meets in one task.
+    """
+    first = F.to_date(F.lit(start))
+    rows = poll_df.where(F.col("ts").isNotNull())
+    last = (rows.where(F.col("value").isNotNull()).groupBy(*KEYS, F.to_date("ts").alias("day"))
+            .agg(F.max_by("value", F.struct("ts", "value")).alias("value")))
+    before = F.coalesce(F.lag("value").over(Window.partitionBy(*KEYS).orderBy("day")), F.lit(0))
+    changes = (last.select(F.greatest("day", first).alias("day"), (F.col("value") - before).alias("change"))
+               .groupBy("day").agg(F.sum("change").alias("change")))
+    span = rows.agg(F.max(F.to_date("ts")).alias("_last")).where(F.col("_last") >= first)
+    days = span.select(F.explode(F.sequence(first, F.col("_last"))).alias("day"))
+    total = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return days.join(changes, "day", "left").select(F.col("day").cast("timestamp_ntz").alias("ts"), total.cast("bigint").alias("value"))
+
+
+def fleet_total_forecast(spark: SparkSession, base: str, growth_percent: str = "2") -> DataFrame:
+    """When the total count over all series will have grown by ``growth_percent``: one row."""
+    inputs = fc.forecast_inputs(fleet_totals(polls(spark, base)), keys=[], tiebreak="value")
+    factor = 1 + Decimal(growth_percent) / 100
+    goal = F.ceil(F.col("last_value").cast("decimal(20,0)") * F.lit(factor)).cast("bigint")
+    known = inputs.withColumn("target", goal)
+    predicted, status = fc.target_decision(F.col("last_ts"), F.col("last_value"), F.col("rate"), F.col("target"))
+    return known.select("last_ts", "last_value", "target", "rate", predicted.alias("predicted_ts"), status.alias("status"))
+
+
+WINDOW_CHOICES = (7, 14, 30)
+WINDOW_CUTOFFS = ("2017-02-01", "2017-03-01", "2017-04-01", "2017-05-01", "2017-06-01")
+
+
+def window_errors(poll_df: DataFrame, windows: Sequence[int] = WINDOW_CHOICES, cutoffs: Sequence[str] = WINDOW_CUTOFFS,
+                  days: int = fc.DEFAULT_DAYS, start: str = fc.DEFAULT_START) -> DataFrame:
+    """Per series and moving-average window: how far its past projections were from what was observed.
+
+    At each cutoff (midnight) the projection uses the rows before it and is held against the observations of
+    the next ``days`` days. The history is reduced to days once; each cutoff takes the days before it. Columns:
+    ``series_id, window, tests, mean_error, best``; ``best`` marks the shortest of the windows whose error is
+    smallest (within a millionth).
+    """
+    at = F.array(*[F.to_date(F.lit(c)) for c in cutoffs])
+    daily = sr.daily_stats(poll_df, KEYS, start=start, tiebreak="poll_id")
+    seen = daily.withColumn("cutoff", F.explode(F.filter(at, lambda c: F.col("day") < c)))
+    rates = {f"rate_{w}": w for w in windows}
+    inputs = fc.inputs_for_windows(seen, rates, [*KEYS, "cutoff"]).na.drop(subset=["last_value", *rates])
+    tests = poll_df.where(F.col("value").isNotNull() & F.col("ts").isNotNull()).select(*KEYS, "ts", "value").withColumn(
+        "cutoff", F.explode(F.filter(at, lambda c: (F.col("ts") >= c.cast("timestamp_ntz")) &
+                                     (F.col("ts") < (F.date_add(c, days)).cast("timestamp_ntz")))))
+    hours = (F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("last_ts").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    error = lambda rate: F.abs(F.col("last_value") + F.col(rate) * hours - F.col("value"))
+    sums = tests.join(inputs, [*KEYS, "cutoff"]).groupBy(*KEYS).agg(
+        F.count("*").alias("tests"), F.array(*[F.struct(F.lit(w).alias("window"), F.avg(error(r)).alias("mean_error"))
+                                               for r, w in sorted(rates.items(), key=lambda x: x[1])]).alias("errors"))
+    good = F.array_min(F.transform("errors", lambda e: e["mean_error"])) * (1 + 1e-6)
+    best = F.filter("errors", lambda e: e["mean_error"] <= good)[0]["window"]
+    return (sums.select(*KEYS, "tests", best.alias("_best"), F.explode("errors").alias("e"))
+            .select(*KEYS, "e.window", "tests", "e.mean_error", (F.col("e.window") == F.col("_best")).alias("best")))
+
+
+def choose_window(spark: SparkSession, base: str) -> DataFrame:
+    """Which moving-average window would have projected each series best over past months."""
+    return window_errors(polls(spark, base))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftcast.operators import quality as qa
 from driftcast.operators import series as sr
 from driftcast.operators.relational import global_ordinal, ordinal_within, project_rename as _project
-from driftcast.plans.forecast import KEYS, polls, tracked
+from driftcast.plans.forecast import KEYS, daily_change, polls, tracked
 from driftcast.session import new_work_dir
 from driftcast.sources import sinks
 
@@ -53,40 +53,54 @@ def scan_with_dates(spark: SparkSession, base: str, date_cols: Sequence[str] = (
 
 
 def export_lines(df: DataFrame, columns: Sequence[str], date_format: str = "yyyy-MM-dd",
-                 float_format: str | None = None) -> DataFrame:
-    """Each row as one tab-separated text line: integers in decimal, timestamps in ``date_format``, fractions
-    in ``float_format`` (such as ``%.2f``; as they are when None), text as is, NULL as an empty field, no
-    quoting."""
+                 decimals: int | None = None, sep: str = "\t") -> DataFrame:
+    """Each row as one text line of fields separated by ``sep``: integers in decimal, dates and timestamps in
+    ``date_format``, fractions in plain decimal with ``decimals`` digits (as Spark writes them when None), text
+    as is, NULL as an empty field, no quoting."""
     types = dict(df.dtypes)
     fields = []
     for c in columns:
-        if types[c].startswith("timestamp"):
+        if types[c].startswith(("timestamp", "date")):
             v = F.date_format(c, date_format)
-        elif float_format and types[c] in ("double", "float"):
-            v = F.when(F.col(c).isNotNull(), F.format_string(float_format, c))
+        elif decimals is not None and types[c] in ("double", "float"):
+            v = F.when(F.col(c).isNotNull(), F.format_string(f"%.{decimals}f", c))
         else:
             v = F.col(c).cast("string")
         fields.append(F.coalesce(v, F.lit("")))
-    return df.select(F.concat_ws("\t", *fields).alias("line"))
+    return df.select(F.concat_ws(sep, *fields).alias("line"))
 
 
-def write_tsv_export(df: DataFrame, columns: Sequence[str], path: str, date_format: str = "yyyy-MM-dd",
-                     float_format: str | None = None) -> None:
-    """Write a folder of UTF-8 text files, each starting with the header line of column names."""
-    lines = export_lines(df, columns, date_format, float_format).withColumnRenamed("line", "\t".join(columns))
-    (lines.write.mode("errorifexists")
+def write_text_export(df: DataFrame, columns: Sequence[str], path: str, sep: str = "\t", decimals: int | None = None,
+                      date_format: str = "yyyy-MM-dd") -> str:
+    """Write a folder of UTF-8 text files, each starting with the header line of column names (returned)."""
+    header = sep.join(columns)
+    (export_lines(df, columns, date_format, decimals, sep).withColumnRenamed("line", header)
+     .write.mode("errorifexists")
      .option("header", True).option("sep", "\u0001").option("quote", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escapeQuotes", False).option("nullValue", "").option("emptyValue", "")
      .option("lineSep", "\n").option("encoding", "UTF-8")
      .csv(path))
+    return header
+
+
+def export_daily_report(spark: SparkSession, base: str, columns: Sequence[str] | None = None, sep: str = "\t",
+                        decimals: int = 3, date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Export the daily change report as text for bulk loading elsewhere, and read the lines back."""
+    path = new_work_dir(spark, "export") + "/daily_change"
+    report = daily_change(spark, base)
+    header = write_text_export(report, columns or report.columns, path, sep, decimals, date_format)
+    lines = spark.read.option("lineSep", "\n").text(path).where(F.col("value") != header)
+    names = header.split(sep)
+    field = lambda i: F.split_part("value", F.lit(sep), F.lit(i + 1))
+    return lines.select(*[(field(i).cast("bigint") if c == "series_id" else F.nullif(field(i), F.lit(""))).alias(c)
+                          for i, c in enumerate(names)])
 
 
 def bulk_export(spark: SparkSession, base: str) -> DataFrame:
     """Export the snapshot history as tab-separated text and read the export back."""
     path = new_work_dir(spark, "export") + "/count_polls"
-    write_tsv_export(polls(spark, base), EXPORT_COLUMNS, path)
-    header = "\t".join(EXPORT_COLUMNS)
+    header = write_text_export(polls(spark, base), EXPORT_COLUMNS, path)
     back = spark.read.option("lineSep", "\n").text(path).where(F.col("value") != header)
     return back.select(F.split_part("value", F.lit("\t"), F.lit(1)).cast("bigint").alias("poll_id"),
                        F.col("value").alias("line"))

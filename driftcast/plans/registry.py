@@ -257,3 +257,59 @@ def approx_distinct_names(spark: SparkSession, base: str, lg_k: int = 14) -> Dat
                 for df in (stored, fresh)]
     both = sketches[0].unionByName(sketches[1]).groupBy(*KEYS).agg(F.hll_union_agg("s", True).alias("s"))
     return both.select(*KEYS, F.hll_sketch_estimate("s").cast("double").alias("est_names"))
+
+
+def entry_copies(feed_df: DataFrame) -> DataFrame:
+    """Every appearance of an entry in a stored feed whose items carry a guid: ``series_id, guid,
+    fetched_at, pull_id, name, published``.
+
+    The guid's surrounding spaces, tabs and line breaks are no part of it. Items without a guid, name or time
+    are left out; of those that then repeat a guid within one feed, the first counts.
+    """
+    items = F.transform(parse_feed(F.col("xml"), ("title", "pubDate", "guid")), lambda i: F.struct(
+        F.regexp_replace(i["guid"], r"^[ \t\r\n]+|[ \t\r\n]+\z", "").alias("guid"), strip_marker(i["title"]).alias("name"),
+        feed_time(i["pubDate"]).alias("published")))
+    whole = F.filter(items, lambda i: (i["guid"] != "") & i["name"].isNotNull() & i["published"].isNotNull())
+    each = (feed_df.select("series_id", "fetched_at", "pull_id", whole.alias("items"))
+            .select("*", F.posexplode("items").alias("at", "item")))
+    first = F.array_position(F.col("items.guid"), F.col("item.guid")) == F.col("at") + 1
+    return each.where(first).select("series_id", "item.guid", "fetched_at", "pull_id", "item.name", "item.published")
+
+
+def versions_of(copies: DataFrame) -> DataFrame:
+    """Runs of consecutive copies with equal name and time, per entry: ``series_id, guid, version, name,
+    published, valid_from, valid_to``. The copies of one entry are at most one per stored feed."""
+    entry = Window.partitionBy("series_id", "guid")
+    order = entry.orderBy("fetched_at", "pull_id", "name", "published")
+    content = F.struct("name", "published")
+    changed = copies.withColumn("_before", F.lag(content).over(order)).where(~content.eqNullSafe(F.col("_before")))
+    return changed.select("series_id", "guid", F.row_number().over(order).cast("int").alias("version"), "name", "published",
+                          F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(order).alias("valid_to"))
+
+
+def run_registry_versions(spark: SparkSession, feed_df: DataFrame, path: str) -> DataFrame:
+    """Write the version history of all entries in ``feed_df`` to the table at ``path``, replacing it."""
+    sinks.replace_table(spark, versions_of(entry_copies(feed_df)), path)
+    return spark.read.parquet(path)
+
+
+def registry_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each feed entry, told apart by its guid: renamed and redated entries stay one entry."""
+    return run_registry_versions(spark, read_table(spark, base, "guid_feeds"), new_work_dir(spark, "versions") + "/versions")
+
+
+def churn_of(versions: DataFrame) -> DataFrame:
+    """Per series and month: entries first seen, and entries whose published time moved between copies."""
+    order = Window.partitionBy("series_id", "guid").orderBy("version")
+    moved = F.coalesce(F.col("published") != F.lag("published").over(order), F.lit(False))
+    monthly = (versions.select("series_id", "guid", F.trunc("valid_from", "month").alias("month"),
+                               (F.col("version") == 1).alias("first"), moved.alias("moved"))
+               .groupBy("series_id", "guid", "month").agg(F.max("first").alias("first"), F.max("moved").alias("moved")))
+    return (monthly.groupBy("series_id", "month")
+            .agg(F.count_if("first").alias("first_seen"), F.count_if("moved").alias("moved"))
+            .where("first_seen > 0 or moved > 0"))
+
+
+def registry_churn(spark: SparkSession, base: str) -> DataFrame:
+    """Entries first seen and entries redated per series and month, to spot feeds that rewrite history."""
+    return churn_of(versions_of(entry_copies(read_table(spark, base, "guid_feeds"))))

@@ -14,6 +14,7 @@ from driftcast.functions import dates as fd
 from driftcast.operators import forecast as fc
 from driftcast.operators import generators as gen
 from driftcast.operators import relational as rel
+from driftcast.operators.asof import largest_as_of
 from driftcast.plans.forecast import time_to_target
 from driftcast.sources.tables import read_table
 
@@ -150,3 +151,28 @@ def drift_sequence(spark: SparkSession, base: str) -> DataFrame:
     pred = time_to_target(spark, base).select("series_id", "last_value", (F.col("rate") * 24).alias("daily"))
     r = requests(spark, base).select("request_id", "series_id", "shift_days").join(pred, "series_id", "inner")
     return fc.drift_sequence(r, "shift_days", "last_value", "daily", ID)
+
+
+def counts_known(asks: DataFrame, poll_df: DataFrame) -> DataFrame:
+    """``asks`` (``series_id, requested_at, ...``) with the latest count known at that time and the latest
+    that rows written since then show for it: ``known_ts, known_value, final_ts, final_value``.
+
+    An observation belongs to the final answer from its own time on, and to the known one from the later of
+    its time and the time it was written.
+    """
+    latest = F.struct(F.col("ts").alias("ts"), F.col("value").alias("value"))
+    rows = poll_df.where(F.col("ts").isNotNull() & F.col("value").isNotNull())
+    nothing = F.lit(None).cast("struct<ts: timestamp_ntz, value: bigint>")
+    seen = F.struct(F.col("ts").alias("requested_at"), latest.alias("final"),
+                    F.when(F.col("updated") <= F.col("ts"), latest).otherwise(nothing).alias("known"))
+    written = F.struct(F.col("updated").alias("requested_at"), nothing.alias("final"), latest.alias("known"))
+    times = F.when(F.col("updated") > F.col("ts"), F.array(seen, written)).otherwise(F.array(seen))
+    events = rows.select("series_id", F.explode(times).alias("e")).select("series_id", "e.*")
+    found = largest_as_of(asks, events, ["series_id"], "requested_at", ["known", "final"])
+    return found.select(*asks.columns, *[F.col(f"{w}.{c}").alias(f"{w}_{c}") for w in ("known", "final") for c in ("ts", "value")])
+
+
+def counts_as_reported(spark: SparkSession, base: str) -> DataFrame:
+    """Per report request, the count known when it arrived beside what later arrivals show for that moment."""
+    asks = read_table(spark, base, "report_requests").select("request_id", "series_id", "requested_at")
+    return counts_known(asks, read_table(spark, base, "count_polls"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftcast.functions.text import html_count
 from driftcast.operators import forecast as fc
-from driftcast.plans.history import write_tsv_export
+from driftcast.plans.history import write_text_export
 from driftcast.plans.ingest import append_page_snapshots
 from driftcast.plans.load import run_load_history_files
 from driftcast.sources import files, sinks
@@ -52,7 +52,7 @@ def test_failed_replace_keeps_the_old_table(spark, tmp_path, monkeypatch):
 def test_export_writes_text_as_is(spark, tmp_path):
     path = str(tmp_path / "export")
     rows = spark.createDataFrame([(1, None), (2, " x ")], "a long, b string").coalesce(1)
-    write_tsv_export(rows, ["a", "b"], path)
+    write_text_export(rows, ["a", "b"], path)
     assert [r["value"] for r in spark.read.text(path).collect()] == ["a\tb", "1\t", "2\t x "]
 
 

@@ -60,7 +60,7 @@ def test_validation_lands_every_row_once(spark, small):
 
 def test_bulk_export_has_header_per_file(spark, small):
     path = new_work_dir(spark, "t-exp") + "/export"
-    history.write_tsv_export(history.polls(spark, small), history.EXPORT_COLUMNS, path)
+    history.write_text_export(history.polls(spark, small), history.EXPORT_COLUMNS, path)
     header = "\t".join(history.EXPORT_COLUMNS)
     parts = glob.glob(os.path.join(path.replace("file:", "", 1), "part-*"))
     assert parts

@@ -29,6 +29,8 @@ BUCKET_ROWS = 8_192
 QUERY_BLOCK = 2_048
 HIGH_COSINE = 0.8
 EXACT = float(1 << 53)
+# NULL ids travel as 0 with a flag: in a pandas column that holds a NULL, large ids would be rounded.
+FOUND = "query_row long, query_id long, query_unnamed boolean, vec_id long, unnamed boolean, score long"
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
@@ -74,20 +76,19 @@ def candidates(q: np.ndarray, length: float, least: float, v: np.ndarray, length
 
 def best_in_bucket(queries: pd.DataFrame, bucket: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k best vectors of one bucket for each query of a block; ties go to the smaller id."""
-    columns = {"query_row": [], "query_id": [], "vec_id": [], "score": []}
+    columns = {"query_row": [], "query_id": [], "query_unnamed": [], "vec_id": [], "unnamed": [], "score": []}
     if len(queries) and len(bucket):
         bucket = bucket.sort_values(["norm", "row"], ascending=[False, True], kind="stable")
         width = max(queries["v"].map(len).max(), bucket["v"].map(len).max())
         q, v = _matrix(queries["v"], width), _matrix(bucket["v"], width)
-        rows, ids, lengths = bucket["row"].to_numpy(), bucket["vec_id"].to_numpy(float), bucket["norm"].to_numpy()
-        names = bucket["vec_id"].to_numpy(object)
+        rows, ids, lengths = bucket["row"].to_numpy(), bucket["vec_id"].to_numpy(), bucket["norm"].to_numpy()
+        unnamed = bucket["unnamed"].to_numpy()
         for at in range(0, len(q), 256):
             part = slice(at, at + 256)
             least = queries["least"].to_numpy(float)[part]
             scores = None
-            for i, (row, name, bar, length) in enumerate(zip(queries["row"].to_numpy()[part],
-                                                             queries["vec_id"].to_numpy()[part], least,
-                                                             queries["norm"].to_numpy()[part])):
+            about = [queries[c].to_numpy()[part] for c in ("row", "vec_id", "unnamed", "norm")]
+            for i, (row, name, nameless, length, bar) in enumerate(zip(*about, least)):
                 near = candidates(q[at + i], length, bar, v, lengths)
                 if len(near) > len(v) // 4:
                     scores = _products(q[part], v) if scores is None else scores
@@ -99,10 +100,12 @@ def best_in_bucket(queries: pd.DataFrame, bucket: pd.DataFrame, k: int) -> pd.Da
                 if len(s) > k:
                     top = s >= np.partition(s, len(s) - k)[len(s) - k]
                     near, s = near[top], s[top]
-                order = np.lexsort((ids[near], -s))[:k]
+                order = np.lexsort((ids[near], unnamed[near], -s))[:k]
                 columns["query_row"] += [row] * len(order)
                 columns["query_id"] += [name] * len(order)
-                columns["vec_id"] += names[near[order]].tolist()
+                columns["query_unnamed"] += [nameless] * len(order)
+                columns["vec_id"] += ids[near[order]].tolist()
+                columns["unnamed"] += unnamed[near[order]].tolist()
                 columns["score"] += s[order].tolist()
     return pd.DataFrame(columns)
 
@@ -117,11 +120,11 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         return best_in_bucket(left, right, k)
 
     return (queries.groupBy("bucket", "block").cogroup(dealt.groupBy("bucket", "block"))
-            .applyInPandas(compare, "query_row long, query_id long, vec_id long, score long"))
+            .applyInPandas(compare, FOUND))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    best = Window.partitionBy("query_row").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last())
+    best = Window.partitionBy("query_row").orderBy(F.desc("score"), "unnamed", "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
@@ -134,7 +137,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     Vectors that are NULL or hold NULL or non-finite components take no part; shorter vectors count as
     filled with zeros. An empty table gives an empty result.
     """
-    valid = vectors.select(F.col(id_col).alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("asks"),
+    valid = vectors.select(F.coalesce(F.col(id_col), F.lit(0)).cast("long").alias("vec_id"),
+                           F.col(id_col).isNull().alias("unnamed"), F.coalesce(is_query, F.lit(False)).alias("asks"),
                            quantised(F.col(vector_col)).alias("v")).where("v is not null")
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     valid = reliable_checkpoint(valid.withColumn("norm", F.sqrt(square)))
@@ -155,4 +159,5 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
                            F.col("least") <= F.col("norm") * F.col("longest") * (1 + 1e-9)).drop("longest")
     rest = _search(visits, placed.where(F.col("bucket") != first), k)
     return (_ranked(start.drop("rank").unionByName(rest), k)
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+            .select(F.when(~F.col("query_unnamed"), F.col("query_id")).alias("query_id"), F.col("rank").cast("int").alias("rank"),
+                    F.when(~F.col("unnamed"), F.col("vec_id")).alias("vec_id"), "score"))

@@ -113,8 +113,8 @@ def with_revisits(pages: DataFrame, id_col: str, payload_col: str, url_col: str)
                         payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     shared = (rows.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest")
               .agg(F.min("page_id").alias("first"), F.count("*").alias("k")).where("k > 1").select("digest", "first"))
-    return (rows.join(shared, "digest", "left")
-            .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))).drop("first"))
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
+    return rows.join(shared, "digest", "left").withColumn("refers_to", refers_to).drop("first")
 
 
 def write_bundles(pages: DataFrame, folder: str, id_col: str = "page_id", payload_col: str = "html",
@@ -130,17 +130,20 @@ def write_bundles(pages: DataFrame, folder: str, id_col: str = "page_id", payloa
         for batch in batches:
             for r in batch.itertuples():
                 writer = writer or BundleWriter(folder, uuid.uuid4().hex)
-                page_id, refers_to = (None if pd.isna(x) else int(x) for x in (r.page_id, r.refers_to))
+                page_id, refers_to = (None if x is None else int(x) for x in (r.page_id, r.refers_to))
                 key = str(uuid.uuid4())
                 kind = "response" if refers_to is None else "revisit"
                 writer.add(key, page_id, record(kind, key, r.url, page_id, bytes(r.payload), r.digest, refers_to))
                 if writer.at >= BUNDLE_BYTES:
-                    yield pd.DataFrame(writer.close(), columns=names)
+                    yield pd.DataFrame(writer.close(), columns=names, dtype=object)
                     writer = None
         if writer:
-            yield pd.DataFrame(writer.close(), columns=names)
+            yield pd.DataFrame(writer.close(), columns=names, dtype=object)
 
-    return reliable_checkpoint(with_revisits(pages, id_col, payload_col, url_col).mapInPandas(write, INDEX))
+    # As text, ids stay exact: a column of numbers with a NULL in it would reach pandas as fractions.
+    rows = with_revisits(pages, id_col, payload_col, url_col).withColumns(
+        {c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
+    return reliable_checkpoint(rows.mapInPandas(write, INDEX))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -160,8 +163,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 number = lambda name: int(headers[name]) if headers.get(name) else None
                 rows.append((number("X-Page-ID"), headers["WARC-Type"], number("X-Refers-To-Page-ID"),
                              headers["WARC-Payload-Digest"].removeprefix("sha256:"), block))
-            out = pd.DataFrame(rows, columns=["page_id", "type", "refers_to", "digest", "payload"])
-            yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
+            yield pd.DataFrame(rows, columns=["page_id", "type", "refers_to", "digest", "payload"], dtype=object)
 
     frames = index.repartition("path", "frame_at").sortWithinPartitions("path", "frame_at", "at")
     return frames.mapInPandas(read, "page_id long, type string, refers_to long, digest string, payload binary")

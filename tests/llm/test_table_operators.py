@@ -90,27 +90,29 @@ def test_top_products(spark, monkeypatch):
     monkeypatch.setattr(inner_product, "BUCKET_ROWS", 90)
     rng = np.random.default_rng(0)
     rows = [(i, (rng.normal(size=8) * rng.choice([0.1, 1, 5])).tolist()) for i in range(300)]
-    rows += [(50, [1.0] * 8), (7, None), (8, [float("nan")] * 8), (9, [None] * 8)] + [(1000 + i, [3.0] * 8) for i in range(60)]
+    rows += [(50, [1.0] * 8), (None, [2.0] * 8), (7, None), (8, [float("nan")] * 8), (9, [None] * 8)] + [(1000 + i, [3.0] * 8) for i in range(60)]
+    rows = [(i if i is None else 50 * (1 << 56) + i, v) for i, v in rows]
     valid = [(i, np.floor(256 * np.array(v, float))) for i, v in rows if v and None not in v and np.isfinite(v).all()]
     expected = []
     for k, (name, v) in enumerate(valid):
-        if name % 50 == 0:
-            best = sorted((-int(v @ w), other) for j, (other, w) in enumerate(valid) if j != k)[:5]
-            expected += [(name, rank, other, -s) for rank, (s, other) in enumerate(best, 1)]
+        if name is not None and name % 50 == 0:
+            best = sorted((-int(v @ w), other is None, other or 0) for j, (other, w) in enumerate(valid) if j != k)[:5]
+            expected += [(name, rank, None if unnamed else other, -s) for rank, (s, unnamed, other) in enumerate(best, 1)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     asks = F.col("vec_id") % 50 == 0
-    assert sorted(map(tuple, inner_product.top_products(vectors, asks).collect())) == sorted(expected)
+    assert sorted(map(tuple, inner_product.top_products(vectors, asks).collect()), key=str) == sorted(expected, key=str)
     assert inner_product.top_products(vectors.limit(0), asks).count() == 0
 
 
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>" + "é" * 100
-    rows = [(2, "u", long), (1, "u\r\nX: y", long), (3, None, None), (4, "a", ""), (5, "a", "short"), (6, "a", "short"),
-            (1, "u", long), (None, "u", long)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    big = 1 << 60  # the ids next to it cannot be told apart as fractions
+    rows = [(big + 2, "u", long), (big + 1, "u\r\nX: y", long), (3 + big, None, None), (4, "a", ""), (5, "a", "short"),
+            (6, "a", "short"), (big + 1, "u", long), (None, "u", long)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
     got = {tuple(r) for r in warc_bundles.archive_pages(pages, str(tmp_path)).collect()}
     describe = lambda t: (len((t or "").encode()), hashlib.sha256((t or "").encode()).hexdigest())
-    assert got == {(i, *describe(t), *(("revisit", 1) if t == long and i != 1 else ("response", None))) for i, _, t in rows}
+    assert got == {(i, *describe(t), *(("revisit", big + 1) if t == long and i != big + 1 else ("response", None))) for i, _, t in rows}
     for path in tmp_path.glob("*.warc.zst"):
         frames = warc_bundles.read_seek_table(path.read_bytes())
         assert sum(packed for packed, _ in frames) < path.stat().st_size

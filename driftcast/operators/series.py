@@ -58,9 +58,12 @@ def filter_since(df: DataFrame, start, ts: str = "ts") -> DataFrame:
     return df.where(F.col(ts) >= _ts_literal(start))
 
 
-def filter_trailing(df: DataFrame, days: int = 60, keys: Keys = ("series_id",), ts: str = "ts") -> DataFrame:
+def filter_trailing(df: DataFrame, days: int = 60, keys: Keys = ("series_id",), ts: str = "ts",
+                    last: DataFrame | None = None) -> DataFrame:
     """Rows within ``days`` days of their own series' latest time (inclusive).
 
+    ``last`` gives the latest times (keys, ``_last_ts``) if they are known already.
+
     The cut is a per-series aggregate joined back on the keys: one small row per series, so the
     hot series is never gathered into one task.
     """
@@ -68,7 +71,7 @@ def filter_trailing(df: DataFrame, days: int = 60, keys: Keys = ("series_id",),
     on = list(keys)
     if not on:
         rows, on = rows.withColumn("_all", F.lit(0)), ["_all"]
-    last = rows.groupBy(*on).agg(F.max(ts).alias("_last_ts"))
+    last = last if last is not None else rows.groupBy(*on).agg(F.max(ts).alias("_last_ts"))
     cut = F.col("_last_ts") - F.make_dt_interval(F.lit(days))
     return join_series(rows, last, on).where(F.col(ts) >= cut).select(*df.columns)
 

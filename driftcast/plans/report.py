@@ -14,7 +14,8 @@ from driftcast.functions import dates as fd
 from driftcast.operators import forecast as fc
 from driftcast.operators import generators as gen
 from driftcast.operators import series as sr
-from driftcast.plans.forecast import KEYS, polls, time_to_target
+from driftcast.plans.forecast import KEYS, polls, time_to_target, tracked
+from driftcast.session import reliable_checkpoint
 
 REPORT_START = "2016-01-01 00:00:00"
 TRAILING_DAYS = 60
@@ -47,11 +48,15 @@ def forecast_overlay(spark: SparkSession, base: str, trailing_days: int = TRAILI
     that minute's row is exploded into the ramp's daily points. Actual and forecast meet only at
     the latest minute, so no join of the two sides is needed.
     """
-    recent = sr.filter_trailing(polls(spark, base), trailing_days, KEYS)
+    return overlay(sr.filter_trailing(polls(spark, base), trailing_days, KEYS), time_to_target(spark, base))
+
+
+def overlay(recent: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The overlay of recent observations and the ramps to the predicted times."""
     minutes = sr.resample(recent, "minute", KEYS, dense=False, bucket="minute")
     w = Window.partitionBy(*KEYS)
     latest = minutes.withColumn("_m0", F.max("minute").over(w))
-    pred = time_to_target(spark, base).where(F.col("predicted_ts").isNotNull()).select(*KEYS, "target", "predicted_ts")
+    pred = predictions.where(F.col("predicted_ts").isNotNull()).select(*KEYS, "target", "predicted_ts")
     rows = latest.join(pred, KEYS, "left")
     span = F.unix_micros(F.col("predicted_ts").cast("timestamp")) - F.unix_micros(F.col("minute").cast("timestamp"))
     head = (F.col("minute") == F.col("_m0")) & F.col("predicted_ts").isNotNull() & F.col("mean_value").isNotNull()
@@ -99,11 +104,17 @@ def report_tables(spark: SparkSession, base: str, window: int = fc.DEFAULT_WINDO
     ``history``: every observation; ``daily``: level, change and moving average at each kept
     day's midnight and the period mean at the last kept day; ``forecast``: the overlay's actual
     and forecast points. Rows with a NULL value are left out.
+
+    The history is read three times: for the history panel, for the trailing minutes, and once for a table of
+    days that serves the daily panel, the forecast and the trailing cut. That table has a row per series and
+    day, and is written once.
     """
+    days = reliable_checkpoint(sr.daily_stats(polls(spark, base), KEYS, tiebreak="poll_id"))
+    since = lambda start: days.where(F.col("day") >= F.to_date(F.lit(start)))
     hist = sr.with_time(polls(spark, base)).select(
         *KEYS, F.lit("history").alias("panel"), F.lit("value").alias("metric"), "ts",
         F.col("value").cast("double").alias("value"))
-    daily = fc.daily_change(polls(spark, base), REPORT_START, window, KEYS)
+    daily = fc.changes_from_levels(sr.fill_daily(since(REPORT_START), KEYS), window, KEYS)
     day_ts = F.col("day").cast("timestamp_ntz")
     daily_long = daily.select(*KEYS, F.lit("daily").alias("panel"), day_ts.alias("ts"),
                               F.explode(F.array(
@@ -115,7 +126,9 @@ def report_tables(spark: SparkSession, base: str, window: int = fc.DEFAULT_WINDO
     pm = daily.groupBy(*KEYS).agg(F.max("day").alias("day"), F.avg("change_avg").alias("value")).select(
         *KEYS, F.lit("daily").alias("panel"), F.lit("period_mean").alias("metric"),
         F.col("day").cast("timestamp_ntz").alias("ts"), "value")
-    ov = forecast_overlay(spark, base)
+    last = days.groupBy(*KEYS).agg(F.max("last_row.t").alias("_last_ts"))
+    predictions = fc.predict_target_time(fc.inputs_from_daily(since(fc.DEFAULT_START), keys=KEYS), tracked(spark, base), KEYS)
+    ov = overlay(sr.filter_trailing(polls(spark, base), TRAILING_DAYS, KEYS, last=last), predictions)
     ov_long = ov.select(*KEYS, F.lit("forecast").alias("panel"), "ts", F.explode(F.array(
         F.struct(F.lit("actual").alias("metric"), F.col("actual").alias("value")),
         F.struct(F.lit("forecast").alias("metric"), F.col("forecast").alias("value")),

@@ -18,6 +18,7 @@ from driftcast.sources.tables import SNAPSHOTS_SCHEMA, STORED_TABLES, table_path
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The parquet table at ``path``, or None when there is none yet."""
+    undo_stopped_swap(spark, path)
     try:
         df = spark.read.parquet(path)
         df.schema
@@ -47,6 +48,7 @@ def as_snapshots(rows: DataFrame) -> DataFrame:
 
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to the table at ``path``, creating it if absent; existing files stay as they are."""
+    undo_stopped_swap(df.sparkSession, path)
     df.write.mode("append").parquet(path)
 
 
@@ -55,9 +57,11 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
 
     ``df`` is written to a folder next to the table first. Then the folders are swapped by renaming, so
     readers find either the complete old or the complete new contents; if the second rename fails, the
-    first is undone. The old contents stay beside the table as ``<path>.previous-<id>``, for the operator
-    to restore or remove.
+    first is undone. If the whole run dies between the two, the next read or write through this module puts
+    the old contents back. They stay beside the table as ``<path>.previous-<id>``, for the operator to restore
+    or remove.
     """
+    undo_stopped_swap(spark, path)
     run = uuid.uuid4().hex[:12]
     staged, previous = f"{path.rstrip('/')}.staging-{run}", f"{path.rstrip('/')}.previous-{run}"
     df.write.mode("errorifexists").parquet(staged)
@@ -73,6 +77,21 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     spark.catalog.refreshByPath(path)
 
 
+def undo_stopped_swap(spark: SparkSession, path: str) -> None:
+    """Put back the old contents of a table whose replacement stopped between its two renames.
+
+    Then the table is gone, but its old and its staged contents carry the same run's id.
+    """
+    if _exists(spark, path):
+        return
+    system, beside = _file_system(spark, f"{path.rstrip('/')}.previous-*")
+    for found in system.globStatus(beside) or []:
+        previous = found.getPath().toString()
+        if _exists(spark, previous.replace(".previous-", ".staging-")):
+            _rename(spark, previous, path)
+            return
+
+
 def _file_system(spark: SparkSession, path: str):
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path

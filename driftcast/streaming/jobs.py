@@ -28,6 +28,7 @@ from driftcast.session import ensure_utc
 from driftcast.sources import sinks
 
 BATCH = "batch_id"
+MERGE_EVERY = 16  # batches
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None):
@@ -103,15 +104,29 @@ def day_partials(rows: DataFrame, start: str = fc.DEFAULT_START) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.max(last_row_struct()).alias("last_row"))
 
 
+def combine_day_partials(partials: DataFrame) -> DataFrame:
+    """One partial state per series and day out of several."""
+    return partials.groupBy("series_id", "day").agg(
+        F.sum("value_sum").alias("value_sum"), F.sum("value_count").alias("value_count"),
+        F.sum("n_rows").alias("n_rows"), F.max("last_row").alias("last_row"))
+
+
 def merge_day_partials(partials: DataFrame) -> DataFrame:
     """Combine partial day states into ``(series_id, day, mean_value, n_rows, last_row)``."""
-    merged = partials.groupBy("series_id", "day").agg(
-        F.sum("value_sum").alias("_sum"), F.sum("value_count").alias("_cnt"),
-        F.sum("n_rows").alias("n_rows"), F.max("last_row").alias("last_row"))
-    mean = F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt"))
+    merged = combine_day_partials(partials)
+    mean = F.when(F.col("value_count") > 0, F.col("value_sum") / F.col("value_count"))
     return merged.select("series_id", "day", mean.alias("mean_value"), F.col("n_rows").cast("bigint"), "last_row")
 
 
+def day_states(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
+    """Partial day states of all batches up to ``batch_id``: the merged states of the batches before the last
+    multiple of ``MERGE_EVERY``, and those of the batches since."""
+    first = batch_id - batch_id % MERGE_EVERY
+    parts = [f"{state_path}/batches/{BATCH}={b}" for b in range(first, batch_id + 1)]
+    merged = [f"{state_path}/merged/before={first}"] if first else []
+    return spark.read.parquet(*merged, *parts)
+
+
 def run_forecast_stream(spark: SparkSession, source_dir: str, schema: T.StructType, tracked: DataFrame,
                         state_path: str, predictions_path: str, checkpoint: str, max_files: int | None = 1,
                         start: str = fc.DEFAULT_START, window: int = fc.DEFAULT_WINDOW, days: int = fc.DEFAULT_DAYS,
@@ -122,12 +137,16 @@ def run_forecast_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
     The state is not the raw history but per-batch, per-day partial aggregates (value sum and
     count, row count, last row): a late row only changes its own day. Each batch overwrites its
     own part of the state, so a replayed batch is not counted twice, and the forecast of the
-    touched series is computed from their merged day states, one row per day.
+    touched series is computed from their merged day states, one row per day. Every ``MERGE_EVERY``
+    batches the states so far are merged into one table, so a batch reads at most that many parts more.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        day_partials(batch, start).write.mode("overwrite").parquet(f"{state_path}/{BATCH}={batch_id}")
+        day_partials(batch, start).write.mode("overwrite").parquet(f"{state_path}/batches/{BATCH}={batch_id}")
+        states = day_states(spark, state_path, batch_id)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            combine_day_partials(states).write.mode("overwrite").parquet(f"{state_path}/merged/before={batch_id + 1}")
         touched = batch.select("series_id").distinct()
-        history = spark.read.parquet(state_path).where(F.col(BATCH) <= batch_id).join(touched, "series_id", "left_semi")
+        history = states.join(touched, "series_id", "left_semi")
         inputs = fc.inputs_from_daily(merge_day_partials(history), window, ["series_id"])
         targets = tracked.join(touched, "series_id", "left_semi")
         pred = fc.predict_target_time(inputs, targets, ["series_id"], "target", days, tolerance)

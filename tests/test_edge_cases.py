@@ -95,3 +95,33 @@ def test_upsert_stopped_during_the_swap_is_completed(spark, tmp_path):
     for _ in range(2):
         jobs.run_upsert_stream(spark, source, arriving.schema, table, progress)
     assert sorted(r["value"] for r in spark.read.parquet(table).collect()) == [10, 20]
+
+
+def test_table_is_whole_after_a_replacement_stopped_halfway(spark, tmp_path):
+    path = str(tmp_path / "table")
+    table = lambda value: spark.createDataFrame([(value,)], "v int")
+    # As after a stop between the two renames: old contents moved away, new ones staged, no table.
+    table(1).write.parquet(f"{path}.previous-abc")
+    table(2).write.parquet(f"{path}.staging-abc")
+    assert [r["v"] for r in sinks.read_if_exists(spark, path).collect()] == [1]
+    sinks.replace_table(spark, table(3), path)
+    assert [r["v"] for r in sinks.read_if_exists(spark, path).collect()] == [3]
+    assert sinks.read_if_exists(spark, str(tmp_path / "other")) is None
+
+
+def test_batches_of_late_rows_change_only_their_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
+    start = dt.datetime(2017, 1, 1, 12)
+    rows = [(i, 1, start + dt.timedelta(days=i), 100 + 10 * i + i % 3) for i in range(12)]
+    schema = "poll_id long, series_id long, ts timestamp_ntz, value long"
+    targets = spark.createDataFrame([(1, 400)], "series_id long, target long")
+    source, state, log, progress = (str(tmp_path / name) for name in ("source", "state", "log", "progress"))
+    batches = [rows[6:], rows[3:6], rows[:1], rows[1:3], [(99, 1, start, 150)]]  # all but the first hold late rows only
+    for batch in batches:
+        part = spark.createDataFrame(batch, schema).coalesce(1)
+        part.write.mode("append").parquet(source)
+        jobs.run_forecast_stream(spark, source, part.schema, targets, state, log, progress, max_files=None)
+    whole = spark.createDataFrame([r for batch in batches for r in batch], schema)
+    expected = fc.predict_target_time(fc.forecast_inputs(whole), targets).first()
+    assert jobs.latest_predictions(spark, log).select(*expected.asDict()).first() == expected
+    assert (tmp_path / "state" / "merged" / "before=4").is_dir()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from driftcast.plans import forecast, ingest, registry
+from driftcast.plans import forecast, ingest, registry, report
 
 
 def _plan(df) -> str:
@@ -44,6 +44,13 @@ def test_backtest_reads_history_once(spark, small):
     assert _history_scans(_plan(fleet.backtest_forecast(spark, small))) == 1
 
 
+def test_report_reads_history_three_times(spark, small, monkeypatch):
+    written = []
+    keep = report.reliable_checkpoint
+    monkeypatch.setattr(report, "reliable_checkpoint", lambda df: (written.append(_history_scans(_plan(df))), keep(df))[1])
+    assert _history_scans(_plan(report.report_tables(spark, small))) + sum(written) == 3
+
+
 def test_positional_windows_are_not_per_series(spark, small):
     plan = _plan(forecast.lag_difference(spark, small))
     assert "Exchange hashpartitioning(series_id" not in plan

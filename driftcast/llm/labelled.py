@@ -13,7 +13,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     ``exclude`` is a condition on the id column that keeps rows out of the sample (held-out rows).
     Rows are chosen by the hash of their id, so reruns choose the same. ``weight`` is the number of
     labelled rows of the class that each chosen row stands for. Only the chosen ids, at most
-    ``2 * per_class`` rows, are broadcast to the scan of the documents.
+    ``2 * per_class`` rows, are broadcast to the scan of the documents. Of documents that repeat an id, one
+    text counts; the rows come in order of their ids, however the tables are partitioned.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     known = known.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
@@ -26,4 +27,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
                 .withColumn("weight", F.lit(max(1.0, sizes.get(label, 0) / per_class))))
         chosen = part if chosen is None else chosen.unionByName(part)
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(chosen), "id").select("text", "label", "weight"))
+            .join(F.broadcast(chosen), "id").groupBy("id", "label", "weight").agg(F.min("text").alias("text"))
+            .orderBy("id", "label").select("text", "label", "weight"))

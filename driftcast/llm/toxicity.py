@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from driftcast.llm.labelled import labelled_sample
 from driftcast.llm.words import slices, window_hashes
+from driftcast.session import reliable_checkpoint
 
 SAMPLE_PER_CLASS = 2_000
 DISCOUNT = 0.75
@@ -36,6 +37,7 @@ CLEAR = 2.0
 FOLDS = 4
 LONG, MIDDLE, SHARED = 5, 4, 3
 CACHED_WORDS = 500_000
+SLOTS = 1 << 20
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -44,6 +46,11 @@ def letter_words(text: str | None) -> list[str]:
     return _LETTERS.findall(text.lower()) if text else []
 
 
+def slot(h: np.ndarray) -> np.ndarray:
+    """The slot in which a letter group of the shared order is counted."""
+    return h % np.uint64(SLOTS)
+
+
 def spell(vocabulary: list[str], orders: tuple[int, ...] = (SHARED, MIDDLE, LONG)) -> tuple[dict, np.ndarray]:
     """Hashes of the letter groups that end at each letter (and word end), and the index of the word
     each belongs to. Under ``n`` are the groups of ``n`` letters, under ``1 - n`` what precedes their
@@ -109,7 +116,7 @@ class Evidence:
         if not vocabulary:
             return np.zeros(0)
         h, word = spell(vocabulary)
-        p = self.shared.smoothed(h[SHARED], h[1 - SHARED], np.full((len(word), 1), 1e-3))
+        p = self.shared.smoothed(slot(h[SHARED]), slot(h[1 - SHARED]), np.full((len(word), 1), 1e-3))
         p = self.middle.smoothed(h[MIDDLE], h[1 - MIDDLE], p)
         p = np.log(self.long.smoothed(h[LONG], h[1 - LONG], p))
         ratio = np.bincount(word, p[:, 0] - p[:, 1], minlength=len(vocabulary))
@@ -187,19 +194,32 @@ def fit_model(texts: list[list[str]], toxic: np.ndarray, weight: np.ndarray, sha
 
 
 def shared_counts(docs: DataFrame, text_col: str = "text") -> Order:
-    """Letter groups of the shared order over all documents: in how many words of how many slices of
-    documents each occurs. Only sums per group leave a task; an alphabet's groups are few."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Letter groups of the shared order over all documents: how many different words hold each.
+
+    The words are made distinct over the whole table first, so the counts do not depend on how it is
+    partitioned. Groups and contexts are counted in ``SLOTS`` slots each, so that what reaches the driver is
+    bounded for any script, and no count is left out; in alphabets hardly two groups share a slot.
+    """
+    def distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[str] = set()
         for part in (p for batch in batches for p in slices(batch["text"])):
-            vocabulary = list({w for t in part for w in letter_words(t)})
-            h, _ = spell(vocabulary, (SHARED,))
-            groups, first, n = np.unique(h[SHARED], return_index=True, return_counts=True)
-            yield pd.DataFrame({"g": groups.view(np.int64), "b": h[1 - SHARED][first].view(np.int64), "n": n})
-
-    rows = (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "g long, b long, n long")
-            .groupBy("g", "b").agg(F.sum("n").alias("n")).where(F.col("n") > 1).toPandas())
-    as_hash = lambda c: rows[c].to_numpy(np.int64).view(np.uint64)
-    return Order.counted(as_hash("g"), as_hash("b"), rows["n"].to_numpy(float)[:, None])
+            new = {w for t in part for w in letter_words(t)} - seen
+            seen = seen | new if len(seen) < CACHED_WORDS else new
+            yield pd.DataFrame({"word": list(new)})
+
+    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            h, _ = spell(batch["word"].tolist(), (SHARED,))
+            pairs, n = np.unique(np.stack([slot(h[SHARED]), slot(h[1 - SHARED])], 1), axis=0, return_counts=True)
+            yield pd.DataFrame({"g": pairs[:, 0].astype(np.int64), "b": pairs[:, 1].astype(np.int64), "n": n})
+
+    words = docs.select(F.col(text_col).alias("text")).mapInPandas(distinct_words, "word string").distinct()
+    counts = reliable_checkpoint(words.mapInPandas(slots, "g long, b long, n long").groupBy("g", "b").agg(F.sum("n").alias("n")))
+    groups = counts.groupBy("g").agg(F.sum("n").alias("n")).toArrow().sort_by("g")
+    contexts = counts.groupBy("b").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow().sort_by("b")
+    table = lambda rows, key, values: Table(rows[key].to_numpy().astype(np.uint64),
+                                            np.stack([rows[v].to_numpy().astype(float) for v in values], 1))
+    return Order(table(groups, "g", ["n"]), table(contexts, "b", ["n", "kinds"]))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, exclude=None, label_col: str = "toxic") -> ToxicityModel:

@@ -149,6 +149,14 @@ def test_toxicity_finds_words_and_their_relatives(spark):
     assert relative > 3 * clean and empty[0] == empty[1] < 0.5
 
 
+def test_scores_do_not_depend_on_partitions(spark, small):
+    docs, labels = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "labels"))
+    texts = [r["text"] for r in docs.limit(40).collect()] + ["日本語の文", None]
+    one, many = (toxicity.learn_toxicity(d, l).scores(texts, {}) for d, l in (
+        (docs.coalesce(1), labels.coalesce(1)), (docs.repartition(8), labels.repartition(5))))
+    assert one == many
+
+
 def test_totals_follow_changes_and_count_retries_once(spark, tmp_path):
     kind = "source string, lang string, tokenizer string, old_tokens long, new_tokens long"
     first = spark.createDataFrame([("a", "en", "v1", None, 5), ("a", "en", "v1", None, 7), (None, None, "v1", None, 1)], kind)

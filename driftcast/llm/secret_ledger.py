@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftcast.llm.sizes import small_side
+from driftcast.llm.sizes import small_list_side
 from driftcast.session import new_work_dir, reliable_checkpoint
 from driftcast.sources.sinks import append_table, read_if_exists
 
@@ -128,7 +128,7 @@ def redact_documents(docs: DataFrame, text_col: str = "text", length_col: str =
     ledger = ledger or f"{new_work_dir(docs.sparkSession, 'secret-ledger')}/blobs.parquet"
     found = reliable_checkpoint(scan_unseen(docs, ledger, RULES, RULES_VERSION, text_col).where(F.size("spans") > 0))
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), blob_name(F.col(text_col)).alias("blob"))
-    joined = row.join(small_side(found), "blob", "left")
+    joined = row.join(small_list_side(found, "spans"), "blob", "left")
     hit = F.col("spans").isNotNull()
     text = F.when(hit, redact(F.col(f"row.{text_col}"), F.col("spans"))).otherwise(F.col(f"row.{text_col}"))
     changed = {text_col: text}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from driftcast.functions import dates as fd
 from driftcast.operators import forecast as fc
+from driftcast.operators import odds
 from driftcast.operators.backtest import backtest
 from driftcast.operators import quality as qa
 from driftcast.operators import series as sr
@@ -236,3 +237,19 @@ def window_errors(poll_df: DataFrame, windows: Sequence[int] = WINDOW_CHOICES, c
 def choose_window(spark: SparkSession, base: str) -> DataFrame:
     """Which moving-average window would have projected each series best over past months."""
     return window_errors(polls(spark, base))
+
+
+def target_odds(spark: SparkSession, base: str, days: int = fc.DEFAULT_DAYS, pool_size: int = 30, least: int = 7) -> DataFrame:
+    """Per tracked series and coming day, the probability that the target is reached by then.
+
+    The daily changes to come are drawn from the series' last ``pool_size`` kept changes; series with fewer
+    than ``least`` have no odds.
+    """
+    recent = F.slice(F.sort_array(F.collect_list(F.struct("day", "change")), asc=False), 1, pool_size)
+    pools = daily_change(spark, base).groupBy(*KEYS).agg(recent["change"].alias("pool")).where(F.size("pool") >= least)
+    known = (tracked(spark, base).select(*KEYS, "target").join(forecast_inputs(spark, base), KEYS)
+             .where(F.col("last_value").isNotNull()).join(pools, KEYS))
+    need = F.col("target") - F.col("last_value") - F.lit(fc.DEFAULT_TOLERANCE)
+    each = known.select(*KEYS, "last_ts", F.posexplode(odds.target_odds(need, F.col("pool"), days)).alias("at", "odds"))
+    ahead = (F.col("at") + 1).cast("int")
+    return each.select(*KEYS, ahead.alias("days_ahead"), (F.col("last_ts") + F.make_dt_interval(ahead)).alias("ts"), "odds")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from driftcast.functions.text import feed_time, parse_feed, strip_marker
 from driftcast.operators import relational as rel
+from driftcast.operators.asof import largest_as_of
+from driftcast.operators.sequential import lookback_window
 from driftcast.plans.forecast import KEYS, polls, tracked
 from driftcast.operators import series as sr
 from driftcast.session import new_work_dir, reliable_checkpoint
@@ -313,3 +315,60 @@ def churn_of(versions: DataFrame) -> DataFrame:
 def registry_churn(spark: SparkSession, base: str) -> DataFrame:
     """Entries first seen and entries redated per series and month, to spot feeds that rewrite history."""
     return churn_of(versions_of(entry_copies(read_table(spark, base, "guid_feeds"))))
+
+
+def missed_between(feed_df: DataFrame, poll_df: DataFrame) -> DataFrame:
+    """Per feed that has a previous one: new and kept names, growth of the count between the two, and how many
+    entries neither shows.
+
+    A feed lists the newest entries without gaps, so nothing is lost while two feeds overlap. Otherwise the
+    growth that the new names do not explain is missing.
+    """
+    names = F.array_distinct(F.filter(F.transform(parse_feed(F.col("xml")), lambda i: strip_marker(i["title"])), lambda n: n.isNotNull()))
+    usable = feed_df.select("feed_id", *KEYS, "fetched_at", names.alias("names")).where(F.size("names") > 0)
+    counts = (poll_df.where(F.col("ts").isNotNull() & F.col("value").isNotNull())
+              .select(*KEYS, F.col("ts").alias("fetched_at"), F.struct("ts", "value").alias("latest")))
+    counted = largest_as_of(usable, counts, KEYS, "fetched_at", ["latest"]).withColumn("count", F.col("latest.value")).drop("latest")
+    before = lambda w: {f"previous_{c}": F.lag(c).over(w) for c in ("fetched_at", "names", "count")}
+    pairs = lookback_window(counted, KEYS, [F.col("fetched_at"), F.col("feed_id")], 1, before).where("previous_fetched_at is not null")
+    told = pairs.select("feed_id", *KEYS, F.col("previous_fetched_at").alias("previous_at"), "fetched_at",
+                        F.size(F.array_except("names", "previous_names")).cast("bigint").alias("new_names"),
+                        F.size(F.array_intersect("names", "previous_names")).cast("bigint").alias("kept_names"),
+                        (F.col("count") - F.col("previous_count")).alias("growth"))
+    unexplained = F.col("growth") - F.col("new_names")
+    return told.withColumn("missed", F.when(F.col("kept_names") > 0, F.lit(0).cast("bigint")).when(unexplained < 0, 0)
+                           .otherwise(unexplained))
+
+
+def missed_entries(spark: SparkSession, base: str) -> DataFrame:
+    """How many entries were lost between consecutive feed pulls, to decide how often to fetch each feed."""
+    return missed_between(feeds(spark, base), polls(spark, base))
+
+
+def lookalikes(entries: DataFrame) -> DataFrame:
+    """Pairs of names of one series that look alike, the later published beside the older.
+
+    Names are compared in lower case without ``-``, ``_``, ``.`` and spaces: equal (``edits`` 0), or one character
+    inserted, removed, replaced or swapped with its neighbour (1). Two such names share a form with at most one
+    character left out, so only names that meet in such a form are compared.
+    """
+    form = F.regexp_replace(F.lower("name"), "[-_. ]", "")
+    named = entries.where(F.col("name").isNotNull() & F.col("published").isNotNull()).select(
+        *KEYS, "name", "published", form.alias("form"))
+    shorter = F.transform(F.sequence(F.lit(1), F.greatest(F.length("form"), F.lit(1))),
+                          lambda i: F.concat(F.substring("form", F.lit(1), i - 1), F.substr("form", i + 1)))
+    met = named.withColumn("met", F.explode(F.array_distinct(F.concat(F.array("form"), shorter))))
+    a, b = met.alias("a"), met.alias("b")
+    later = F.struct("a.published", "a.name") > F.struct("b.published", "b.name")
+    pairs = (a.join(b, (F.col("a.series_id") == F.col("b.series_id")) & (F.col("a.met") == F.col("b.met")) & later)
+             .select("a.series_id", "a.name", "a.published", F.col("b.name").alias("older_name"),
+                     F.col("b.published").alias("older_published"), F.col("a.form").alias("x"), F.col("b.form").alias("y")).distinct())
+    swapped = F.exists(F.sequence(F.lit(1), F.greatest(F.length("x") - 1, F.lit(1))), lambda i: F.col("y") == F.concat(
+        F.substring("x", F.lit(1), i - 1), F.substring("x", i + 1, F.lit(1)), F.substring("x", i, F.lit(1)), F.substr("x", i + 2)))
+    edits = F.when(F.col("x") == F.col("y"), 0).when((F.levenshtein("x", "y") == 1) | swapped, 1)
+    return pairs.withColumn("edits", edits.cast("int")).where("edits is not null").drop("x", "y")
+
+
+def lookalike_names(spark: SparkSession, base: str) -> DataFrame:
+    """Registry entries whose names look like that of an older entry in the same index."""
+    return lookalikes(merge_first_seen(spark, base))

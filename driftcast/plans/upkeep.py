@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftcast.operators import forecast as fc
+from driftcast.operators.relational import conform_to_schema, stamp_rows
 from driftcast.plans.forecast import KEYS, polls, tracked
 from driftcast.session import new_work_dir
 from driftcast.sources import sinks
@@ -118,3 +121,32 @@ def compare_histories(file_rows: DataFrame, stored: DataFrame) -> DataFrame:
     count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     ratio = F.when(F.col("stored_mean") != 0, F.try_divide("file_mean", "stored_mean"))
     return both.select("series_id", "day", count("file_rows"), count("stored_rows"), "file_mean", "stored_mean", ratio.alias("ratio"))
+
+
+def missing_days(history: DataFrame, file_rows: DataFrame, page_rows: DataFrame) -> DataFrame:
+    """``series_id, ts, value, source``: what export files and stored pages say about days for which the history
+    has no count. All tables have ``series_id, ts, value``; a row that both give comes from the ``page``."""
+    given = None
+    for rows, source in ((file_rows, "file"), (page_rows, "page")):
+        part = rows.where(F.col("ts").isNotNull() & F.col("value").isNotNull()).select(*KEYS, "ts", "value", F.lit(source).alias("source"))
+        given = part if given is None else given.unionByName(part)
+    covered = history.where(F.col("value").isNotNull()).select(*KEYS, F.to_date("ts").alias("day")).distinct()
+    return (given.groupBy(*KEYS, "ts", "value").agg(F.max("source").alias("source")).withColumn("day", F.to_date("ts"))
+            .join(covered, [*KEYS, "day"], "left_anti").select(*KEYS, "ts", "value", "source"))
+
+
+def run_backfill(spark: SparkSession, file_rows: DataFrame, page_rows: DataFrame, history_path: str,
+                 run_time: dt.datetime | None = None) -> DataFrame:
+    """Append what fills the days without a count to the history at ``history_path``; return the rows added.
+
+    Added rows get ids after the largest stored one. A run that fails adds nothing, and a second run finds
+    every day covered.
+    """
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    last = sinks.max_id(spark, history_path, "poll_id")
+    found = missing_days(spark.read.parquet(history_path), file_rows, page_rows)
+    order = [F.col(c) for c in ("series_id", "ts", "value")]
+    added = stamp_rows(found, order, last, F.lit(run_time), "poll_id", "updated")
+    stored = spark.read.parquet(history_path).schema
+    sinks.append_table(conform_to_schema(added.withColumn("origin", F.lit("archive")), stored), history_path)
+    return added.select("series_id", "ts", "value", "source")

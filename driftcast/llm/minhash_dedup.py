@@ -9,8 +9,8 @@
 3. *Stars.* Each set is checked against the smallest set that it meets. That connects a group of thousands
    of near copies with one check for each.
 4. *The rest.* Where a band still holds sets of different classes, those of similar size are checked with
-   each other. A crowd of more than ``CROWD`` sets, such as texts that quote one passage, is first dealt
-   out by a second band: copies agree in ten bands on average, so they still meet.
+   each other. Where it holds more than ``CROWD`` classes, such as copies just below the threshold, whole
+   blocks of sets are compared by matrix products, which write no pairs.
 
 Every link is confirmed on full sets. Sets are named by 63-bit hashes; equal sets are one from the start.
 """
@@ -32,7 +32,9 @@ from driftcast.session import reliable_checkpoint
 
 ROWS = 6
 BINS = 42 * ROWS
-CROWD = 50
+CROWD = 20
+BLOCK = 1_024
+COLUMNS = 4_096
 MOST_KEYS = 100_000
 _ROUND = np.uint64(0x9E3779B97F4A7C15)
 _SHIFTS = np.arange(1, 2 * BINS + 1, dtype=np.uint64) * _ROUND
@@ -107,24 +109,68 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
-def across_classes(met: DataFrame, label: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that meet, could be similar by size and are in different classes so far."""
+def with_labels(met: DataFrame, links: DataFrame) -> DataFrame:
+    """(band, set_id, n, label, crowded) in the bands that hold sets of more than one class; ``label`` is the
+    class that the links so far give a set."""
+    label = component_labels(links).withColumnRenamed("node", "set_id")
     placed = reliable_checkpoint(met.join(label, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")))
-    mixed = (placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("k"))
-             .where("low <> high").select("band", (F.col("k") > CROWD).alias("crowded")))
-    left = placed.join(mixed, "band")
-    crowd = left.where("crowded")
-    second = placed.select("set_id", F.col("band").alias("second"))
-    dealt = crowd.join(second, "set_id").where("second > band").withColumn("band", F.xxhash64("band", "second"))
-    columns = ["band", "set_id", "n", "label"]
-    entries = left.where("not crowded").select(columns).union(dealt.select(columns))
-    x, y = entries.alias("x"), entries.alias("y")
-    similar = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+    classes = placed.select("band", "label").distinct().groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1")
+    return reliable_checkpoint(placed.join(classes.select("band", (F.col("classes") > CROWD).alias("crowded")), "band"))
+
+
+def across_classes(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that meet in a band of few classes, could be similar by size and are in different ones."""
+    few = placed.where("not crowded")
+    x, y = few.alias("x"), few.alias("y")
+    similar = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
     return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.set_id") < F.col("y.set_id"))
                    & (F.col("x.label") != F.col("y.label")) & similar)
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
 
 
+def connected(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that it reaches by links, from the products of their 0-1 matrix."""
+    size = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[column] > 1
+    column, row = (np.cumsum(times > 1) - 1)[column[common]], np.repeat(np.arange(len(sets)), size)[common]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[row[part], column[part] - start] = 1
+        shared += has @ has.T
+    linked = (100 + percent) * shared.astype(np.int64) >= percent * (size[:, None] + size[None, :])
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        lower = np.where(linked, first[None, :], len(sets)).min(1)
+        if np.array_equal(lower, first):
+            return first
+        first = lower
+
+
+def crowd_links(placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the sets of each crowded band as all their pairs would.
+
+    Sets are compared in blocks of about ``BLOCK``, every block with every other of its band, so a task holds
+    two blocks, and no pair is written that is not needed.
+    """
+    crowd = placed.where("crowded").select("band", "set_id")
+    blocks = crowd.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    dealt = (crowd.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id"))
+
+    def compare(sets: pd.DataFrame) -> pd.DataFrame:
+        name = sets["set_id"].to_numpy()
+        return pd.DataFrame({"a": name, "b": name[connected(sets["shingles"].tolist(), percent)]}).query("a != b")
+
+    return dealt.join(full, "set_id").groupBy("band", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
@@ -145,7 +191,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     lowest = met.groupBy("band").agg(F.min("set_id").alias("b"))
     stars = met.join(lowest, "band").groupBy(F.col("set_id").alias("a")).agg(F.min("b").alias("b")).where("a <> b")
     links = reliable_checkpoint(confirmed(stars, full, percent))
-    rest = confirmed(across_classes(met, component_labels(links).withColumnRenamed("node", "set_id"), percent), full, percent)
+    placed = with_labels(met, links)
+    rest = confirmed(across_classes(placed, percent), full, percent).union(crowd_links(placed, full, percent))
     label = component_labels(links.union(rest)).withColumnRenamed("node", "set_id")
     named = sets.select("set_id", "least").join(label, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     least = named.groupBy("label").agg(F.min("least").alias("component_id"))

@@ -48,12 +48,19 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
     base = 2 ** 60
     docs = spark.createDataFrame([(base + i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n int").repartition(5)
     expected = {base + i: (n, base + c, c == i) for i, (n, c) in enumerate(brute_force(texts, 2, 80))}
-    for crowd in (md.CROWD, 5):
+    for crowd, block in ((md.CROWD, md.BLOCK), (1, 3)):  # the second compares every band in several blocks
         monkeypatch.setattr(md, "CROWD", crowd)
+        monkeypatch.setattr(md, "BLOCK", block)
         assert {r[0]: tuple(r)[1:] for r in md.near_copies(docs, 2, 80).collect()} == expected
     assert md.near_copies(docs.limit(0)).count() == 0
 
 
+def test_blocks_are_connected_as_all_pairs_connect_them():
+    texts = [t for t in made_up_texts() if t and t.split()]
+    sets = [shingles(t, 2) for t in texts]
+    assert md.connected(sets, 80).tolist() == [root for _, root in brute_force(texts, 2, 80)]
+
+
 def test_null_ids_and_repeated_rows_stay(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (None, None)], "doc_id long, text string")
     got = sorted((tuple(r) for r in md.near_copies(docs, 2, 80).collect()), key=str)

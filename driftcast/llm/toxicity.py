@@ -9,8 +9,13 @@ compound) therefore still scores through its stem, which whole-word counts would
   word once (how many words continue a context, not how often).
 * Contexts of two letters are shared by both classes and counted over *all* documents. Rare
   expressions fall back to these, so they speak for neither class.
-* A text's evidence is the difference of its toxic and ordinary log-likelihoods per word. A logistic
-  curve turns it into a probability; it is fitted on texts scored by models that did not see them.
+* A text's evidence is the difference of its toxic and ordinary log-likelihoods per word, over the words
+  that speak clearly for the toxic class. Ordinary words are neutral: they lengthen a text, but do not
+  outweigh an insult. In small samples strange words score as high as weak insults, so the difference at
+  which a word is clear is chosen among ``CLEAR``.
+* A logistic curve over the logarithm of the evidence turns it into a probability, so that insults known from
+  hundreds of texts do not hide those known from a few. Curve and choice are fitted on texts scored by models
+  that did not see them.
 
 The class tables hold letter groups of the bounded sample, so they are small enough to broadcast.
 """
@@ -33,7 +38,8 @@ from driftcast.session import reliable_checkpoint
 
 SAMPLE_PER_CLASS = 2_000
 DISCOUNT = 0.75
-CLEAR = 2.0
+CLEAR = (2.0, 3.0, 4.0, 5.0, 6.0)
+FAINT = 0.05
 FOLDS = 4
 LONG, MIDDLE, SHARED = 5, 4, 3
 CACHED_WORDS = 500_000
@@ -119,8 +125,12 @@ class Evidence:
         p = self.shared.smoothed(slot(h[SHARED]), slot(h[1 - SHARED]), np.full((len(word), 1), 1e-3))
         p = self.middle.smoothed(h[MIDDLE], h[1 - MIDDLE], p)
         p = np.log(self.long.smoothed(h[LONG], h[1 - LONG], p))
-        ratio = np.bincount(word, p[:, 0] - p[:, 1], minlength=len(vocabulary))
-        return np.where(np.abs(ratio) > CLEAR, ratio, 0.0)
+        return np.bincount(word, p[:, 0] - p[:, 1], minlength=len(vocabulary))
+
+
+def clear_part(ratio: np.ndarray, clear: float) -> np.ndarray:
+    """What each word adds to the evidence: its ratio if above ``clear``, else nothing."""
+    return np.where(ratio > clear, ratio, 0.0)
 
 
 def train_evidence(texts: list[list[str]], toxic: np.ndarray, shared: Order) -> Evidence:
@@ -137,29 +147,31 @@ def train_evidence(texts: list[list[str]], toxic: np.ndarray, shared: Order) ->
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classes' evidence (None if only one class is known) the curve to a probability, and the
-    share of toxic labels, which is the score of a text without words."""
+    """The classes' evidence (None if only one class is known), what of it counts, the curve to a probability,
+    and the share of toxic labels, which is the score of a text without words."""
     evidence: Evidence | None
+    clear: float
     slope: float
     offset: float
     share: float
 
     def scores(self, texts: Iterable[str | None], known: dict[str, float]) -> list[float]:
-        """Score of every text; ``known`` keeps the ratios of words already met."""
+        """Score of every text; ``known`` keeps what words already met add."""
         docs = [letter_words(t) for t in texts]
         new = list({w for d in docs for w in d if w not in known})
-        known.update(zip(new, self.evidence.of(new).tolist() if self.evidence else [0.0] * len(new)))
+        ratio = self.evidence.of(new) if self.evidence else np.zeros(len(new))
+        known.update(zip(new, clear_part(ratio, self.clear).tolist()))
         mean = np.array([sum(map(known.get, d)) / len(d) if d else 0.0 for d in docs])
         if len(known) > CACHED_WORDS:
             known.clear()
-        curve = 1 / (1 + np.exp(-np.clip(self.slope * mean + self.offset, -500, 500)))
+        curve = 1 / (1 + np.exp(-np.clip(self.slope * np.log(FAINT + mean) + self.offset, -500, 500)))
         return [p if d else self.share for p, d in zip(curve.tolist(), docs)]
 
 
-def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a weighted logistic regression with one input (slightly regularised)."""
-    spread = x.std() + 1e-12
-    a = np.stack([x / spread, np.ones(len(x))], 1)
+def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
+    """Loss, slope and offset of a weighted logistic regression with one input (slightly regularised)."""
+    middle, spread = x.mean(), x.std() + 1e-12
+    a = np.stack([(x - middle) / spread, np.ones(len(x))], 1)
     w, ridge = np.zeros(2), np.array([1e-2, 1e-4])
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -500, 500)))
@@ -168,29 +180,37 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
         w = w + np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break
-    return float(w[0] / spread), float(w[1])
+    loss = np.average(np.logaddexp(0, np.where(y > 0, -1, 1) * (a @ w)), weights=weight)
+    return float(loss), float(w[0] / spread), float(w[1] - w[0] * middle / spread)
 
 
 def fit_model(texts: list[list[str]], toxic: np.ndarray, weight: np.ndarray, shared: Order) -> ToxicityModel:
-    """Fit the curve on folds scored by models of the other folds, then train on all. With labels of one class
-    only there is nothing to compare, and every text gets that class."""
+    """Fit choice and curve on folds scored by models of the other folds, then train on all. With labels of one
+    class only there is nothing to compare, and every text gets that class."""
     if len(set(toxic.tolist())) < 2:
         known = float(len(toxic) > 0 and toxic[0] == 1)
-        return ToxicityModel(None, 0.0, 2 * known - 1, known)
+        return ToxicityModel(None, CLEAR[0], 0.0, 2 * known - 1, known)
     fold = np.zeros(len(texts), int)
     for label in (0, 1):
         rows = np.flatnonzero(toxic == label)
         fold[rows] = np.arange(len(rows)) % FOLDS
-    x = np.zeros(len(texts))
+    ratios = [np.zeros(1)] * len(texts)
     for k in range(FOLDS):
         mine = np.flatnonzero(fold != k)
         evidence = train_evidence([texts[i] for i in mine], toxic[mine], shared)
         rest = [i for i in np.flatnonzero(fold == k) if texts[i]]
         vocabulary = list({w for i in rest for w in texts[i]})
         ratio = dict(zip(vocabulary, evidence.of(vocabulary).tolist()))
-        x[rest] = [sum(map(ratio.get, texts[i])) / len(texts[i]) for i in rest]
-    curve = fit_curve(x, toxic.astype(float), weight)
-    return ToxicityModel(train_evidence(texts, toxic, shared), *curve, float(np.average(toxic, weights=weight)))
+        for i in rest:
+            ratios[i] = np.fromiter(map(ratio.get, texts[i]), float, len(texts[i]))
+    every, size = np.concatenate(ratios), np.array(list(map(len, ratios)))
+    first, fits = np.cumsum(size) - size, []
+    for clear in CLEAR:
+        x = np.log(FAINT + np.add.reduceat(clear_part(every, clear), first) / size)
+        fits.append((*fit_curve(x, toxic.astype(float), weight), clear))
+    _, slope, offset, clear = min(fits)
+    return ToxicityModel(train_evidence(texts, toxic, shared), clear, slope, offset,
+                         float(np.average(toxic, weights=weight)))
 
 
 def shared_counts(docs: DataFrame, text_col: str = "text") -> Order:

@@ -6,14 +6,15 @@ what was found, nothing found included. A run scans only the pairs that the ledg
 them, and joins the findings back to every document that carries the blob.
 
 All of it is DataFrame code. Positions count code points: a text is split at the matches of a rule,
-and the lengths of the pieces and matches add up to where each match starts.
+and a running sum over the lengths of the pieces and matches tells where each match ends. The work grows
+with the number of matches, so a text may hold any number of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftcast.llm.sizes import small_list_side
@@ -44,31 +45,28 @@ def blob_name(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
-def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
-    """Array of (start, order, end, kind) of the rule's findings in ``text``, by start."""
-    pattern = F.lit(rule.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    lengths = F.zip_with(F.split(text, rule.pattern, -1), matches, lambda gap, match: F.struct(
-        F.length(gap).alias("gap"), F.length(match).alias("size"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-                     .alias("found"))
+def rule_matches(text: Column, rule: SecretRule, order: int) -> Column:
+    """Array of the rule's matches in ``text``, in order: the length of the text between the match before and
+    this one (``gap``), its own length, and whether it is long enough to be a finding."""
+    matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    gaps = F.when(F.size(matches) > 0, F.slice(F.split(text, rule.pattern, -1), 1, F.size(matches))).otherwise(F.array())
 
-    def step(state, m):
-        begin = state["end"] + m["gap"]
-        end = begin + F.coalesce(m["size"], F.lit(0))
-        size = F.length(F.regexp_extract(m["match"], rule.pattern, rule.group)) if rule.group else m["size"]
-        span = F.array(F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end"),
-                                F.lit(rule.kind).alias("kind")))
-        return F.struct(end.alias("end"),
-                        F.when(size >= rule.least, F.concat(state["found"], span)).otherwise(state["found"]).alias("found"))
+    def measured(gap, match):
+        tested = F.length(F.regexp_extract(match, rule.pattern, rule.group)) if rule.group else F.length(match)
+        return F.struct(F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), F.length(gap).alias("gap"),
+                        F.length(match).alias("size"), (tested >= rule.least).alias("counts"))
+    return F.zip_with(gaps, matches, measured)
 
-    found = F.aggregate(lengths, start, step, lambda state: state["found"])
-    return F.when(F.size(matches) > 0, found).otherwise(start["found"])
 
-
-def find_secrets(text: Column, rules: tuple[SecretRule, ...] = RULES) -> Column:
-    """All findings of a text as an array of (start, order, end, kind), by start, then by rule."""
-    return F.array_sort(F.concat(*[rule_spans(text, r, i) for i, r in enumerate(rules)]))
+def find_secrets(texts: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """(blob, spans) for each row of ``texts`` (blob, text): its findings as an array of (start, order, end,
+    kind), by start, then by rule. Blobs must be distinct; those that hold nothing get an empty array."""
+    matches = F.concat(*[rule_matches(F.col("text"), r, i) for i, r in enumerate(rules)])
+    each = texts.select("blob", F.posexplode_outer(matches).alias("nth", "m")).select("blob", "nth", "m.*")
+    so_far = Window.partitionBy("blob", "order").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    placed = each.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "order", "end", "kind")
+    return placed.groupBy("blob").agg(F.array_sort(F.collect_list(F.when(F.col("counts"), span))).alias("spans"))
 
 
 def scan_unseen(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...], version: str,
@@ -83,8 +81,7 @@ def scan_unseen(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...], ver
     if known is not None:
         blobs = blobs.join(known.where(F.col("version") == version).select("blob"), "blob", "left_anti")
     fresh = blobs.groupBy("blob").agg(F.first("text").alias("text"))
-    append_table(fresh.select("blob", F.lit(version).alias("version"), find_secrets(F.col("text"), rules).alias("spans")),
-                 ledger)
+    append_table(find_secrets(fresh, rules).select("blob", F.lit(version).alias("version"), "spans"), ledger)
     stored = spark.read.parquet(ledger).where(F.col("version") == version)
     return stored.groupBy("blob").agg(F.first("spans").alias("spans"))
 
@@ -97,28 +94,30 @@ def scan_documents(docs: DataFrame, ledger: str | None = None, rules: tuple[Secr
     the same blob and hold nothing; repeated rows are all returned.
     """
     ledger = ledger or f"{new_work_dir(docs.sparkSession, 'secret-ledger')}/blobs.parquet"
-    findings = scan_unseen(docs, ledger, rules, version, text_col).where(F.size("spans") > 0)
+    findings = reliable_checkpoint(scan_unseen(docs, ledger, rules, version, text_col).where(F.size("spans") > 0))
     named = docs.select(F.col(id_col).alias("doc_id"), blob_name(F.col(text_col)).alias("blob"))
     nothing = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    return named.join(findings, "blob", "left").select("doc_id", "blob", F.coalesce("spans", nothing).alias("spans"))
+    return named.join(small_list_side(findings, "spans"), "blob", "left").select("doc_id", "blob", F.coalesce("spans", nothing).alias("spans"))
 
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every finding replaced by ``mark``; overlapping findings become one mark."""
-    none = F.array().cast("array<struct<start:int,end:int>>")
+def clean_parts(findings: DataFrame) -> DataFrame:
+    """(blob, parts) for rows (blob, spans): the stretches (start, end) of the text outside all findings, in order.
+    Overlapping findings have nothing between them; the last stretch has no end."""
+    each = findings.select("blob", F.explode("spans").alias("s")).select("blob", "s.start", "s.order", "s.end")
+    before = Window.partitionBy("blob").orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
+    reached = each.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
+    part = F.struct(F.col("reached").alias("start"), F.col("start").alias("end"))
+    parts = reached.groupBy("blob").agg(
+        F.array_sort(F.collect_list(F.when(F.col("start") >= F.col("reached"), part))).alias("parts"),
+        F.max("end").alias("last"))
+    rest = F.struct(F.col("last").alias("start"), F.lit(None).cast("int").alias("end"))
+    return parts.select("blob", F.concat("parts", F.array(rest)).alias("parts"))
 
-    def merge(done, s):
-        last = F.element_at(done, -1)
-        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-            last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))))
-        added = F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-        return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] > s["start"]), joined).otherwise(added)
 
-    merged = F.aggregate(spans, none, merge)
-    starts = F.concat(F.array(F.lit(0)), F.transform(merged, lambda s: s["end"]))
-    ends = F.concat(F.transform(merged, lambda s: s["start"]), F.array(F.length(text)))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a))
-    return F.when(F.size(spans) > 0, F.array_join(pieces, mark)).otherwise(text)
+def redact(text: Column, parts: Column, mark: str = "[secret]") -> Column:
+    """The ``parts`` of ``text`` with ``mark`` between them."""
+    return F.array_join(F.transform(parts, lambda p: F.substring(
+        text, p["start"] + 1, F.coalesce(p["end"], F.length(text)) - p["start"])), mark)
 
 
 def redact_documents(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars",
@@ -126,11 +125,12 @@ def redact_documents(docs: DataFrame, text_col: str = "text", length_col: str =
     """The documents with every finding in their texts replaced by a mark, and the length column, if there
     is one, brought in line. Texts without findings stay as they are, NULL included."""
     ledger = ledger or f"{new_work_dir(docs.sparkSession, 'secret-ledger')}/blobs.parquet"
-    found = reliable_checkpoint(scan_unseen(docs, ledger, RULES, RULES_VERSION, text_col).where(F.size("spans") > 0))
+    found = scan_unseen(docs, ledger, RULES, RULES_VERSION, text_col).where(F.size("spans") > 0)
+    parts = reliable_checkpoint(clean_parts(found))
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), blob_name(F.col(text_col)).alias("blob"))
-    joined = row.join(small_list_side(found, "spans"), "blob", "left")
-    hit = F.col("spans").isNotNull()
-    text = F.when(hit, redact(F.col(f"row.{text_col}"), F.col("spans"))).otherwise(F.col(f"row.{text_col}"))
+    joined = row.join(small_list_side(parts, "parts"), "blob", "left")
+    hit = F.col("parts").isNotNull()
+    text = F.when(hit, redact(F.col(f"row.{text_col}"), F.col("parts"))).otherwise(F.col(f"row.{text_col}"))
     changed = {text_col: text}
     if length_col in docs.columns:
         kind = docs.schema[length_col].dataType

@@ -55,7 +55,7 @@ def overlay(recent: DataFrame, predictions: DataFrame) -> DataFrame:
     """The overlay of recent observations and the ramps to the predicted times."""
     minutes = sr.resample(recent, "minute", KEYS, dense=False, bucket="minute")
     w = Window.partitionBy(*KEYS)
-    latest = minutes.withColumn("_m0", F.max("minute").over(w))
+    latest = sr.deal_by_series(minutes, KEYS).withColumn("_m0", F.max("minute").over(w))
     pred = predictions.where(F.col("predicted_ts").isNotNull()).select(*KEYS, "target", "predicted_ts")
     rows = latest.join(pred, KEYS, "left")
     span = F.unix_micros(F.col("predicted_ts").cast("timestamp")) - F.unix_micros(F.col("minute").cast("timestamp"))

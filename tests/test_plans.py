@@ -61,3 +61,12 @@ def test_few_new_names_leave_the_registry_unshuffled(spark, small):
     plan = _plan(fresh)
     reduced = re.search(r"BroadcastHashJoin [^\n]*LeftSemi[^\n]*\n(.*?)FileScan parquet [^\n]*registry_entries", plan, re.S)
     assert reduced and "Exchange hashpartitioning" not in reduced.group(1)
+
+
+def test_days_and_minutes_of_many_series_are_not_merged_into_one_task(spark):
+    polls = spark.range(400).selectExpr("id AS poll_id", "id % 40 AS series_id", "id AS value",
+                                        "timestamp_ntz'2017-01-01' + make_dt_interval(id div 40) AS ts")
+    predictions = polls.selectExpr("series_id", "500 AS target", "timestamp_ntz'2017-02-01' AS predicted_ts").distinct()
+    for rows in (forecast.fc.daily_change(polls), report.overlay(polls, predictions)):
+        sizes = rows.rdd.glom().map(lambda part: len({r["series_id"] for r in part})).collect()
+        assert sum(sizes) == 40 and max(sizes) < 20

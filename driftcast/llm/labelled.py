@@ -1,4 +1,4 @@
-"""A bounded sample of labelled rows for fitting classifiers, spread evenly by hash."""
+"""Labelled rows for fitting classifiers: all of them, or a bounded sample spread evenly by hash."""
 
 from __future__ import annotations
 
@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def known_labels(labels: DataFrame, label_col: str, exclude=None, id_col: str = "doc_id") -> DataFrame:
+    """Distinct (id, label) with an id and a label of 0 or 1, without the ids that ``exclude`` holds out."""
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    known = known.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
+    return known if exclude is None else known.where(~exclude(F.col("id")))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int,
                     exclude=None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(text, label, weight) of at most ``per_class`` labelled rows for each of the labels 0 and 1.
@@ -16,10 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     ``2 * per_class`` rows, are broadcast to the scan of the documents. Of documents that repeat an id, one
     text counts; the rows come in order of their ids, however the tables are partitioned.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    known = known.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
-    if exclude is not None:
-        known = known.where(~exclude(F.col("id")))
+    known = known_labels(labels, label_col, exclude, id_col)
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     chosen = None
     for label in (0, 1):

@@ -5,8 +5,9 @@ Bradley-Terry model the log-odds of that preference is the difference of the two
 with scores linear in the features this is a logistic loss on feature differences. The cut between
 keep and reject is the score quantile that matches the share of bad labels.
 
-Fitting uses at most ``SAMPLE_PER_CLASS`` labelled rows per class; scoring is one pass over all
-documents without a shuffle.
+All labelled documents and all their pairs count. The features of the labelled rows are described once
+and kept while fitting. Each step sums them by class and narrow ranges of the score, and two such sums
+stand for all pairs between their rows. Scoring is one pass over all documents without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,16 +18,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftcast.llm.labelled import labelled_sample
+from driftcast.llm.labelled import known_labels
 from driftcast.llm.text_stats import SYMBOLS, duplicate_lines
 from driftcast.llm.words import repeated_window_words, word_hashes, words
 
-SAMPLE_PER_CLASS = 5_000
-PAIRS_PER_ROW = 20
 N_FEATURES = 14
+RANGES_PER_UNIT = 32
 
 
 def features(text: str | None) -> list[float]:
@@ -63,36 +64,100 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(raw, -500, 500)))
 
 
-def fit_ranking(x: np.ndarray, label: np.ndarray, weight: np.ndarray, penalty: float = 1e-2) -> Ranking:
-    """Newton steps on the pairwise logistic loss; each good row is paired with bad rows and back.
+def _sums(rows: DataFrame, mean: np.ndarray, scale: np.ndarray, w: np.ndarray) -> list[np.ndarray]:
+    """For the bad and the good rows, one matrix per range of the score: the sum of ``v v'`` over its rows,
+    where ``v`` is 1 followed by the standardised features. It holds their number, sums and products.
+
+    Ranges are 1/32 wide at the mean score and widen far from it, so their number stays small.
+    """
+    size = N_FEATURES + 1
+
+    def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {}
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(-1, N_FEATURES)
+            z = (x - mean) / scale
+            v = np.hstack([np.ones((len(z), 1)), z])
+            at = np.rint(RANGES_PER_UNIT * 8 * np.arcsinh(z @ w / 8)).astype(np.int64)
+            group = 2 * at + batch.column("label").to_numpy()
+            order = np.argsort(group, kind="stable")
+            names, starts = np.unique(group[order], return_index=True)
+            for name, part in zip(names.tolist(), np.split(v[order], starts[1:])):
+                total[name] = total.get(name, 0) + part.T @ part
+        yield pa.RecordBatch.from_pydict({
+            "group": pa.array(list(total), pa.int64()),
+            "m": pa.array([m.ravel() for m in total.values()], pa.list_(pa.float64()))})
+
+    def together(parts: pa.Table) -> pa.Table:
+        m = parts.column("m").combine_chunks().flatten().to_numpy().reshape(len(parts), -1).sum(0)
+        return pa.table({"group": parts.column("group")[:1], "m": pa.array([m], pa.list_(pa.float64()))})
+
+    schema = "group long, m array<double>"
+    found = rows.mapInArrow(of_part, schema).groupBy("group").applyInArrow(together, schema).collect()
+    found.sort(key=lambda r: r["group"])
+    return [np.array([r["m"] for r in found if r["group"] % 2 == label], float).reshape(-1, size, size) for label in (0, 1)]
+
+
+def _newton_step(bad: np.ndarray, good: np.ndarray, w: np.ndarray, penalty: float) -> np.ndarray:
+    """Newton step on the mean logistic loss over all pairs of a good and a bad row."""
+    n_bad, n_good, x_bad, x_good = bad[:, 0, 0], good[:, 0, 0], bad[:, 0, 1:], good[:, 0, 1:]
+    ahead = (x_good @ w / n_good)[:, None] - (x_bad @ w / n_bad)[None, :]
+    p = 1 / (1 + np.exp(np.clip(ahead, -500, 500)))
+    q = p * (1 - p)
+    pairs = n_good.sum() * n_bad.sum()
+    gradient = ((p @ n_bad) @ x_good - (n_good @ p) @ x_bad) / pairs - penalty * w
+    mixed = x_good.T @ q @ x_bad
+    own = np.tensordot(q @ n_bad, good[:, 1:, 1:], 1) + np.tensordot(n_good @ q, bad[:, 1:, 1:], 1)
+    return np.linalg.solve((own - mixed - mixed.T) / pairs + penalty * np.eye(len(w)), gradient)
+
+
+def _cut_above(scores: DataFrame, rank: int) -> float:
+    """Middle between the ``rank``-th smallest value of column ``s`` and the next one.
+
+    Counts in 1,000 ranges find the range that holds the value, which is then divided again.
+    """
+    low, high = scores.agg(F.min("s"), F.max("s")).first()
+    following = high
+    while low < high:
+        place = F.floor((F.col("s") - low) / (high - low) * 1000)
+        ranges = (scores.where(F.col("s").between(low, high)).groupBy(place.alias("place"))
+                  .agg(F.count("s").alias("n"), F.min("s").alias("low"), F.max("s").alias("high")).collect())
+        ranges.sort(key=lambda r: r["place"])
+        at = 0
+        while rank > ranges[at]["n"]:
+            rank -= ranges[at]["n"]
+            at += 1
+        if at + 1 < len(ranges):
+            following = ranges[at + 1]["low"]
+        low, high = ranges[at]["low"], ranges[at]["high"]
+        if rank == ranges[at]["n"]:
+            return (high + following) / 2
+    return low
+
+
+def fit_ranking(rows: DataFrame, penalty: float = 1e-2) -> Ranking:
+    """Newton steps on the pairwise logistic loss over all ``rows`` (label, x).
 
     With one class only there are no pairs: all weights are 0 and every score falls on the side of
     the class that was seen.
     """
-    good, bad = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
-    mean, scale = (x.mean(0), x.std(0) + 1e-9) if len(x) else (np.zeros(N_FEATURES), np.ones(N_FEATURES))
-    w = np.zeros(x.shape[1] if len(x) else N_FEATURES)
+    w = np.zeros(N_FEATURES)
+    bad, good = _sums(rows, w, w + 1, w)
+    total = bad.sum(0) + good.sum(0)
+    mean = np.round(total[0, 1:] / max(total[0, 0], 1), 12)
+    variance = np.diag(total)[1:] / max(total[0, 0], 1) - mean ** 2
+    scale = np.round(np.sqrt(np.where(variance > 1e-12, variance, 1)), 12)
     if not len(good) or not len(bad):
         return Ranking(mean, scale, w, 1.0 if len(bad) else -1.0)
-    z = (x - mean) / scale
-    rng = np.random.default_rng(7)
-    left = np.concatenate([np.repeat(good, PAIRS_PER_ROW), rng.choice(good, len(bad) * PAIRS_PER_ROW)])
-    right = np.concatenate([rng.choice(bad, len(good) * PAIRS_PER_ROW), np.repeat(bad, PAIRS_PER_ROW)])
-    d = z[left] - z[right]
     for _ in range(30):
-        p = 1 / (1 + np.exp(np.clip(d @ w, -500, 500)))
-        gradient = d.T @ p / len(d) - penalty * w
-        hessian = (d * (p * (1 - p))[:, None]).T @ d / len(d) + penalty * np.eye(len(w))
-        step = np.linalg.solve(hessian, gradient)
+        bad, good = _sums(rows, mean, scale, w)
+        step = _newton_step(bad, good, w, penalty)
         w = w + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:  # smaller steps only follow rows that change their range
             break
-    s = z @ w
-    order = np.argsort(s, kind="stable")
-    below = np.cumsum(weight[order]) / weight.sum()
-    share = weight[label == 0].sum() / weight.sum()
-    at = min(int(np.searchsorted(below, share, side="left")), len(s) - 2)
-    return Ranking(mean, scale, w, float((s[order][at] + s[order][at + 1]) / 2))
+    w = np.round(w, 9)  # sums differ in their last digits with the order of the rows
+    terms = [(F.col("x")[i] - float(mean[i])) / float(scale[i]) * float(w[i]) for i in range(N_FEATURES)]
+    return Ranking(mean, scale, w, _cut_above(rows.select(sum(terms).alias("s")), int(bad[:, 0, 0].sum())))
 
 
 def _feature_array(batch: pd.Series) -> np.ndarray:
@@ -100,15 +165,25 @@ def _feature_array(batch: pd.Series) -> np.ndarray:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, exclude=None, label_col: str = "quality") -> Ranking:
-    """Fit the ranking on a bounded sample of labelled documents; ``exclude`` holds rows out."""
+    """Fit the ranking on all labelled documents; ``exclude`` holds rows out.
+
+    Texts are described where they are read, so that only their features are shuffled. Of documents that
+    repeat an id, one counts.
+    """
     @F.pandas_udf("array<double>")
     def described(batch: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in batch])
 
-    sample = labelled_sample(docs, labels, label_col, SAMPLE_PER_CLASS, exclude)
-    rows = sample.select(described("text").alias("x"), "label", "weight").collect()
-    x = np.array([r["x"] for r in rows], np.float64).reshape(len(rows), N_FEATURES)
-    return fit_ranking(x, np.array([r["label"] for r in rows]), np.array([r["weight"] for r in rows], np.float64))
+    known = known_labels(labels, label_col, exclude)
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("id").isNotNull())
+    if exclude is not None:
+        texts = texts.where(~exclude(F.col("id")))
+    rows = (texts.select("id", described("text").alias("x")).join(known, "id")
+            .groupBy("id", "label").agg(F.min("x").alias("x")).select("label", "x").persist())
+    try:
+        return fit_ranking(rows)
+    finally:
+        rows.unpersist()
 
 
 def quality_score(model: Ranking, text: Column) -> Column:

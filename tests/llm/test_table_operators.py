@@ -128,6 +128,23 @@ def test_quality_and_toxicity_on_held_out_rows(spark, medium):
     assert quality_rank.learn_quality(docs, labels.where("quality = 1")).score(np.zeros((1, quality_rank.N_FEATURES)))[0] > 0.5
 
 
+def test_ranking_counts_all_labelled_rows_and_their_pairs(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(["a", "bc", "DEF", "7,", "!"], k=rng.randrange(3, 9 if i % 40 else 30))), int(i % 40 > 0))
+            for i in range(5600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_rank.learn_quality(table, table)
+    x, good = np.array([quality_rank.features(t) for _, t, _ in rows]), np.array([label for *_, label in rows]) == 1
+    assert np.allclose(model.mean, x.mean(0), atol=1e-9)
+    z = (x - model.mean) / model.scale
+    s = z @ model.weights
+    p = 1 / (1 + np.exp(s[good][:, None] - s[~good]))
+    slope = (p.sum(1) @ z[good] - p.sum(0) @ z[~good]) / p.size
+    assert np.abs(slope - 1e-2 * model.weights).max() < 1e-4
+    ordered = np.sort(s)
+    assert abs(model.cut - ordered[[139, 140]].mean()) < 1e-9
+
+
 def test_toxicity_finds_words_and_their_relatives(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("aeioubdgklmnprstz", k=rng.randrange(2, 9))) for _ in range(3000)]
